@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from gridrisk.config import CELL_KEY, DEFAULT_GRID, HORIZON_DAYS, MEASURES, GridSpec
 from gridrisk.operators.align import pivot_measures
 from gridrisk.operators.grid import box_row_range, crop_to_regions, with_coordinates
-from gridrisk.session import collect_bounded
+from gridrisk.session import checkpointed, collect_bounded
 from gridrisk.sources.grid_archive import (
     ARCHIVE_ROOT,
     counted_files,
@@ -265,13 +265,15 @@ def _record(spark: SparkSession, runs_path: str, rows: list) -> None:
     df.coalesce(1).write.mode("append").parquet(runs_path)
 
 
-def _build_batch(spark, files, catalog, boxes, dates, table_path, grid, horizon, root) -> dict:
-    """Parse one batch of issue dates and write the good ones; returns {date: reason} of bad ones.
+def stage_dates(files, catalog, boxes, dates, grid=DEFAULT_GRID, horizon=HORIZON_DAYS,
+                root=ARCHIVE_ROOT) -> tuple[DataFrame, dict]:
+    """Parse the given issue dates into checkpointed wide rows; returns (rows, {bad date: reason}).
 
     A malformed file (wrong token count, or a token that is neither a number nor NaN)
     explodes to one sentinel row (``iy = -1``) that travels through the same crop and
     aggregation, so file validity costs no second pass over the content. The aggregated
-    batch is checkpointed to the shared folder before it is split into table and report.
+    rows are checkpointed to the shared folder before they are split into good rows and
+    the report, so the parse runs once.
     """
     run = _stamp_filter(files, dates)
     counted = counted_files(run.select("path", "content"), catalog, horizon, root)
@@ -282,7 +284,7 @@ def _build_batch(spark, files, catalog, boxes, dates, table_path, grid, horizon,
     sliced = F.slice("tokens", lo * grid.nlon + 1, max(hi - lo + 1, 0) * grid.nlon)
     arr = F.when(F.col("_ok"), sliced).otherwise(F.array(F.lit(None).cast("string")))
     exploded = toks.withColumn("_ok", ok).select(
-        *_FILE_COLS, "_ok", F.posexplode(arr).alias("_k", "_tok")
+        *_FILE_COLS, "_ok", F.posexplode_outer(arr).alias("_k", "_tok")
     )
     k = F.col("_k") + F.lit(lo * grid.nlon)
     cells = exploded.select(
@@ -293,13 +295,36 @@ def _build_batch(spark, files, catalog, boxes, dates, table_path, grid, horizon,
     )
     cropped = crop_to_regions(with_coordinates(cells, grid), boxes, keep=F.col("iy") < 0)
     wide = pivot_measures(cropped, MEASURES, CELL_KEY, name_col="column_name")
-    staged = with_coordinates(wide, grid).select(*WIDE_COLUMNS).checkpoint(eager=True)
+    staged = checkpointed(with_coordinates(wide, grid).select(*WIDE_COLUMNS))
     bad_rows = collect_bounded(
         staged.filter(F.col("iy") < 0).select("issue_date").distinct(), 10_000_000, "bad dates"
     )
     bad = {r["issue_date"]: "malformed grid body" for r in bad_rows}
-    good_rows = staged.filter(F.col("iy") >= 0)
+    good = staged.filter(F.col("iy") >= 0)
     if bad:
-        good_rows = good_rows.filter(~F.col("issue_date").isin(list(bad)))
-    write_wide(good_rows, table_path)
+        good = good.filter(~F.col("issue_date").isin(list(bad)))
+    return good, bad
+
+
+def forecast_rows(files, catalog, boxes, grid=DEFAULT_GRID, horizon=HORIZON_DAYS,
+                  root=ARCHIVE_ROOT) -> tuple[DataFrame, dict]:
+    """Wide rows of every complete, well-formed issue date, without writing a table.
+
+    Returns (rows, {failed date: reason}); dates lacking an element or holding a
+    malformed body contribute no rows.
+    """
+    report = collect_bounded(_date_report(files, catalog, grid, horizon, root), 10_000_000, "issue dates")
+    failed = {r["issue_date"]: "missing element(s): " + ", ".join(r["missing"]) for r in report if r["missing"]}
+    complete = sorted(r["issue_date"] for r in report if not r["missing"])
+    if not complete:
+        return files.sparkSession.createDataFrame([], WIDE_SCHEMA), failed
+    rows, bad = stage_dates(files, catalog, boxes, complete, grid, horizon, root)
+    failed.update(bad)
+    return rows, failed
+
+
+def _build_batch(spark, files, catalog, boxes, dates, table_path, grid, horizon, root) -> dict:
+    """Parse one batch of issue dates and write the good ones; returns {date: reason} of bad ones."""
+    good, bad = stage_dates(files, catalog, boxes, dates, grid, horizon, root)
+    write_wide(good, table_path)
     return bad

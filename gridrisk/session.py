@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,13 +48,33 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir`` (or the context's)."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster-wide folder named by ``spark.checkpoint.dir`` (or the context's).
+
+    On a cluster the setting is required. A single-machine session (``local`` master)
+    without one gets a fresh folder of its own, since there every task shares one disk.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for work tables")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for work tables")
+        d = tempfile.mkdtemp(prefix="gridrisk-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
+        d = sc.getCheckpointDir()
     return d.rstrip("/")
 
 
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared work folder, unique to this call."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    A reliable checkpoint survives the loss of the executors that computed it, unlike a
+    cache or a local checkpoint.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

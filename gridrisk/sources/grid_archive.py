@@ -204,7 +204,7 @@ def explode_cells(
         offset = lo * grid.nlon
         arr = F.slice("tokens", offset + 1, max(hi - lo + 1, 0) * grid.nlon)
     keep = [c for c in df.columns if c not in ("tokens", "content")]
-    out = df.select(*keep, F.posexplode(arr).alias("_k", "_tok"))
+    out = df.select(*keep, F.posexplode_outer(arr).alias("_k", "_tok"))
     k = F.col("_k") + F.lit(offset)
     value = token_value(F.col("_tok"))
     if check_tokens:

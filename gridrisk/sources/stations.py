@@ -66,7 +66,7 @@ def station_lines(files: DataFrame, day: Column | None = None) -> DataFrame:
     keep = [c for c in ("path", "modification_time") if c in files.columns]
     text = F.decode("content", "ISO-8859-1")
     lines = dated.select(
-        *keep, "day_of_file", F.posexplode(F.split(text, "\n")).alias("pos", "line")
+        *keep, "day_of_file", F.posexplode_outer(F.split(text, "\n")).alias("pos", "line")
     )
     clean = F.trim(F.regexp_replace(F.col("line"), r"[\s]+", " "))
     return lines.select(

@@ -15,12 +15,14 @@ from gridrisk.config import CLAMPED_LEGACY, EXTRA_MEASURES, MEASURES, SAMPLE_COL
 from gridrisk.functions.temporal import calendar_parts as calendar_cols
 from gridrisk.functions.temporal import epoch_seconds, parse_date_strict
 from gridrisk.operators import cleaning, features, kriging, sampling, smote, spatial, stats
+from gridrisk.operators.raster import cells_to_raster as pivot_raster
 from gridrisk.operators.align import pivot_measures
 from gridrisk.operators.grid import with_coordinates
 from gridrisk.plans import forecast as fc
 from gridrisk.session import checkpointed, collect_bounded, read_table, work_path
 from gridrisk.sources import grid_archive as ga
 from gridrisk.sources import points as pts
+from gridrisk.sources import products
 from gridrisk.sources import rasters as rs
 from gridrisk.sources import stations as st
 
@@ -197,6 +199,27 @@ def calendar_parts(spark: SparkSession, tables: str) -> DataFrame:
                        parts["year"].alias("year"), parts["month"].alias("month"), parts["day"].alias("day"))
 
 
+def cells_to_raster(spark: SparkSession, tables: str, measure: str = "FFDI") -> DataFrame:
+    """FFDI of every region, issue date and valid day as a lat x lon matrix, row per lat."""
+    return pivot_raster(backfill_rows(spark, tables), products.RASTER_GROUP, measure)
+
+
+def csv_sink(spark: SparkSession, tables: str) -> DataFrame:
+    """The wide forecast rows written as region/issue-date partitioned CSV and read back."""
+    rows = backfill_rows(spark, tables)
+    out = work_path(spark, "forecast_csv")
+    products.write_forecast_csv(rows, out)
+    return products.read_forecast_csv(spark, out, fc.WIDE_SCHEMA)
+
+
+def raster_sink(spark: SparkSession, tables: str, measure: str = "FFDI") -> DataFrame:
+    """FFDI rasters written as Parquet partitioned by region, issue date and day, read back."""
+    rows = backfill_rows(spark, tables)
+    out = work_path(spark, "forecast_rasters")
+    products.write_rasters(rows, measure, out)
+    return products.read_rasters(spark, out)
+
+
 # ----------------------------------------------------------------- stations
 
 

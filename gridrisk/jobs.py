@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridrisk.config import CLAMPED_LEGACY, EXTRA_MEASURES, MEASURES, SAMPLE_COLUMNS, STATION_FIELDS
 from gridrisk.functions.temporal import calendar_parts as calendar_cols
@@ -19,7 +20,8 @@ from gridrisk.operators.raster import cells_to_raster as pivot_raster
 from gridrisk.operators.align import pivot_measures
 from gridrisk.operators.grid import with_coordinates
 from gridrisk.plans import forecast as fc
-from gridrisk.session import checkpointed, collect_bounded, read_table, work_path
+from gridrisk.plans import training as tr
+from gridrisk.session import checkpointed, collect_bounded, read_table, shared_dir, work_path
 from gridrisk.sources import grid_archive as ga
 from gridrisk.sources import points as pts
 from gridrisk.sources import products
@@ -512,3 +514,68 @@ def smote_oversample(spark: SparkSession, tables: str, approx: bool = False) ->
 def smote_oversample_approx(spark: SparkSession, tables: str) -> DataFrame:
     """As smote_oversample, with neighbours searched inside random-projection LSH buckets."""
     return smote_oversample(spark, tables, approx=True)
+
+
+# ----------------------------------------------------------------- models
+
+
+def models_for(spark: SparkSession, tables: str, config: tr.TrainConfig = tr.TrainConfig()) -> str:
+    """Folder of the regional bundles trained from ``tables``; trains them if absent."""
+    root = tr.bundle_root(spark, shared_dir(spark), tables, config)
+    tr.ensure_models(spark, _samples(spark, tables), root, config)
+    return root
+
+
+def regional_training(spark: SparkSession, tables: str) -> DataFrame:
+    """Train, evaluate and save one classifier per region; metrics per region and split."""
+    config = tr.TrainConfig()
+    root = tr.bundle_root(spark, shared_dir(spark), tables, config)
+    return tr.train_regional_models(_samples(spark, tables), root, config)
+
+
+def boosted_train(spark: SparkSession, tables: str) -> DataFrame:
+    """A weighted boosted-tree model per region and its AUC on its own training rows."""
+    return tr.fit_weighted(tr.training_features(_samples(spark, tables)))
+
+
+def grid_search_cv(spark: SparkSession, tables: str, grid: dict | None = None) -> DataFrame:
+    """Mean 5-fold class-1 F1 of every parameter combination per region, best marked."""
+    feats = checkpointed(tr.training_features(_samples(spark, tables)))
+    columns = features.model_columns()
+    scaler = checkpointed(features.fit_standard_scale(feats, columns, by=["region"]))
+    scaled = checkpointed(features.apply_standard_scale(feats, scaler, columns, by=["region"]))
+    return tr.grid_search(scaled, columns, grid or tr.SEARCH_GRID)
+
+
+def early_stopping_curve(spark: SparkSession, tables: str) -> DataFrame:
+    """Train and validation AUC per boosting round per region, up to 50 rounds past the best."""
+    columns = features.model_columns()
+    data = tr.prepare_region(tr.training_features(_samples(spark, tables)), columns)
+    regions = [r[0] for r in collect_bounded(data.train.select("region").distinct(), 10_000, "regions")]
+    return tr.early_stopping(data, columns, {r: tr.Params() for r in regions})
+
+
+def model_bundle(spark: SparkSession, tables: str) -> DataFrame:
+    """Reload each region's saved bundle and confirm it rescoring its held-out rows."""
+    return tr.check_bundles(spark, models_for(spark, tables))
+
+
+def batch_score(spark: SparkSession, tables: str) -> DataFrame:
+    """Every forecast cell of the archive with its region model's 0/1 fire value."""
+    root = models_for(spark, tables)
+    scored = tr.score_forecast(spark, root, backfill_rows(spark, tables))
+    return scored.select("region", "issue_date", "time", "iy", "ix", "fire")
+
+
+def risk_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Score the latest forecast run with the saved models; publish CSV and fire rasters."""
+    root = models_for(spark, tables)
+    files, cat, boxes = _grid_inputs(spark, tables)
+    wide = checkpointed(fc.forecast_table(files, cat, boxes))
+    scored = checkpointed(tr.score_forecast(spark, root, wide))
+    out = work_path(spark, "risk_forecast")
+    products.write_forecast_csv(scored, f"{out}/csv")
+    products.write_rasters(scored, "fire", f"{out}/rasters")
+    schema = T.StructType(fc.WIDE_SCHEMA.fields + [T.StructField("fire", T.IntegerType())])
+    back = products.read_forecast_csv(spark, f"{out}/csv", schema)
+    return back.select(*fc.WIDE_COLUMNS, "fire")

@@ -59,7 +59,9 @@ def forecast_run_inventory(spark: SparkSession, tables: str) -> DataFrame:
     """
     files, cat, _ = _grid_inputs(spark, tables)
     counted = ga.counted_files(files.select("path", "modification_time"), cat)
-    late = F.col("modification_time") >= F.date_add("issue_date", 2).cast("timestamp_ntz")
+    # Late: delivered after 23:59:59 of the day after the issue date.
+    deadline = F.date_add("issue_date", 1).cast("timestamp_ntz") + F.expr("INTERVAL '23:59:59' HOUR TO SECOND")
+    late = F.col("modification_time") > deadline
     per_date = counted.groupBy("issue_date").agg(
         F.collect_list(F.struct("element", "lead_hours", late.alias("late"))).alias("found")
     )
@@ -503,6 +505,21 @@ def default_columns(spark: SparkSession, tables: str) -> DataFrame:
 
 
 
+def training_features(spark: SparkSession, tables: str) -> DataFrame:
+    """The 305-column model matrix of every complete training row, with region and label.
+
+    Negative precipitation and FFDI are clamped, rows with a missing value dropped, the
+    date becomes epoch seconds, and the measure products are taken from the same row.
+    """
+    return tr.training_features(_samples(spark, tables))
+
+
+def pairwise_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """Every training row's measures followed by ``feature_0..275``: copies, then products."""
+    s = _samples(spark, tables).select("region", "row_index", *MEASURES)
+    return features.pairwise_interactions(s, MEASURES)
+
+
 def smote_oversample(spark: SparkSession, tables: str, approx: bool = False) -> DataFrame:
     """Complete training rows plus synthetic positives up to 30% of negatives, per region."""
     s = cleaning.drop_incomplete(_samples(spark, tables))

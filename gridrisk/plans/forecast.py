@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from gridrisk.config import CELL_KEY, DEFAULT_GRID, HORIZON_DAYS, MEASURES, GridSpec
 from gridrisk.operators.align import pivot_measures
 from gridrisk.operators.grid import box_row_range, crop_to_regions, with_coordinates
-from gridrisk.session import checkpointed, collect_bounded
+from gridrisk.session import checkpointed, collect_bounded, spread
 from gridrisk.sources.grid_archive import (
     ARCHIVE_ROOT,
     counted_files,
@@ -65,7 +65,7 @@ def parsed_cells(
         counted = counted.filter(F.col("wrapped") == F.lit(wrapped))
     if families is not None:
         counted = counted.filter(F.col("family").isin(list(families)))
-    toks = with_tokens(counted.select(*_FILE_COLS, "content"), grid, on_bad="fail")
+    toks = with_tokens(spread(counted.select(*_FILE_COLS, "content"), "path"), grid, on_bad="fail")
     return explode_cells(toks.drop("n_tokens"), grid, rows=rows)
 
 
@@ -278,7 +278,7 @@ def stage_dates(files, catalog, boxes, dates, grid=DEFAULT_GRID, horizon=HORIZON
     run = _stamp_filter(files, dates)
     counted = counted_files(run.select("path", "content"), catalog, horizon, root)
     counted = counted.filter(F.col("issue_date").isin(list(dates)))
-    toks = with_tokens(counted.select(*_FILE_COLS, "content"), grid, on_bad="keep")
+    toks = with_tokens(spread(counted.select(*_FILE_COLS, "content"), "path"), grid, on_bad="keep")
     ok = (F.col("n_tokens") == grid.n_cells) & ~F.exists("tokens", is_bad_token)
     lo, hi = box_row_range(boxes, grid)
     sliced = F.slice("tokens", lo * grid.nlon + 1, max(hi - lo + 1, 0) * grid.nlon)

@@ -86,3 +86,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(p))
+
+
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition ``df`` by ``cols`` over the cluster's cores when it has fewer partitions.
+
+    Archive tables often arrive as a few large Parquet row groups, which would leave
+    the CPU-heavy parse of every file to a handful of tasks. Shuffling the file rows
+    (before they are exploded to cells) costs about the size of the archive, far less
+    than the cells after it. A listing that already has enough splits is left alone.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *[F.col(c) for c in cols])

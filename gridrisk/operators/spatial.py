@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridrisk.session import bounded
 from gridrisk.sources.rasters import raster_files
 
 
@@ -35,6 +36,9 @@ def point_week_join(points: DataFrame, cells: DataFrame, time_col: str = "fire_t
     )
     start = F.col("start_date").cast("timestamp_ntz")
     end = F.col("end_date").cast("timestamp_ntz")
+    # Raster files are few (variables x weeks); broadcasting them keeps a day with a
+    # large share of all points from becoming one hot join key.
+    files = bounded(files, 1_000_000, "raster files")
     j = pts.join(files, "_wk", "inner").filter((F.col(time_col) >= start) & (F.col(time_col) < end))
     return j.drop("_wk")
 
@@ -71,12 +75,12 @@ def nearest_axis_value(pairs: DataFrame, cells: DataFrame, coord: str, axis: str
     """
     iv = axis_intervals(cells, axis)
     bounds = iv.select("file_path", "vmin", "vmax", "_step").distinct()
-    p = pairs.join(bounds, "file_path", "inner")
+    p = pairs.join(bounded(bounds, 1_000_000, "raster axis bounds"), "file_path", "inner")
     xc = F.least(F.greatest(F.col(coord), F.col("vmin")), F.col("vmax"))
     p = p.withColumn("_xc", xc).withColumn("_bk", F.floor(F.col("_xc") / F.col("_step")))
     p = p.drop("vmin", "vmax", "_step")
     cand = iv.select("file_path", "_bk", F.col("v").alias(out), F.col("lo").alias("_lo"), F.col("hi").alias("_hi"))
-    j = p.join(cand, ["file_path", "_bk"], "inner").filter(
+    j = p.join(bounded(cand, 10_000_000, "raster axis intervals"), ["file_path", "_bk"], "inner").filter(
         (F.col("_lo").isNull() | (F.col("_xc") >= F.col("_lo")))
         & (F.col("_hi").isNull() | (F.col("_xc") < F.col("_hi")))
     )

@@ -8,6 +8,7 @@ elements of each cell and valid day. No Python runs in any task.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -203,13 +204,14 @@ def forecast_backfill(
     grid: GridSpec = DEFAULT_GRID,
     horizon: int = HORIZON_DAYS,
     root: str = ARCHIVE_ROOT,
-    dates_per_job: int = 16,
+    dates_per_job: int | None = None,
     redo: Sequence[dt.date] = (),
 ) -> DataFrame:
     """Build the wide table for every issue date of the archive; resumable and idempotent.
 
-    * Dates are processed in batches of ``dates_per_job``; each batch is one parse job
-      whose output replaces exactly its own ``region/issue_date`` partitions.
+    * Dates are processed in batches of ``dates_per_job`` (default: enough dates to
+      give every core about one split of files, at least 16); each batch is one parse
+      job whose output replaces exactly its own ``region/issue_date`` partitions.
     * ``{out_path}/_runs`` records each finished date (``ok`` or ``failed`` with the
       reason). A restart skips ``ok`` dates, so a stopped backfill resumes where it
       stopped; failed dates are retried (a late file may have arrived). ``redo`` forces
@@ -241,6 +243,9 @@ def forecast_backfill(
         if r["issue_date"] not in ok_dates
     ]
     pending.sort()
+    if dates_per_job is None:
+        # A run of 230 files is about 18 splits of 128 MB on full-size grids.
+        dates_per_job = max(16, math.ceil(spark.sparkContext.defaultParallelism / 16))
     rows_missing = [(d, "missing element(s): " + ", ".join(m)) for d, m in pending if m]
     complete = [d for d, m in pending if not m]
     _record(spark, runs_path, [(d, "failed", why) for d, why in rows_missing])

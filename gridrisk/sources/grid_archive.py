@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gridrisk.config import DEFAULT_GRID, HORIZON_DAYS, GridSpec
 from gridrisk.functions.temporal import parse_date_strict, valid_day
-from gridrisk.session import bounded
+from gridrisk.session import bounded, spread
 
 ARCHIVE_ROOT = "/archive/"
 # Every layout ends in the issue stamp, the fixed issue hour 08, a dot and a 3-digit lead.
@@ -230,7 +230,7 @@ def file_status(files: DataFrame, catalog: DataFrame, grid: GridSpec = DEFAULT_G
     ``bad_count`` covers a body of the wrong size and a token that is neither a number
     nor ``NaN``. ``tokens`` is the body token count, NULL for unmatched files.
     """
-    m = match_files(files.select("path", "content"), catalog, horizon, root)
+    m = spread(match_files(files.select("path", "content"), catalog, horizon, root), "path")
     t = F.when(F.col("counted"), body_tokens(F.col("content")))
     checked = m.select("path", "counted", t.alias("t")).select(
         "path",

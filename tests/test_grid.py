@@ -103,3 +103,45 @@ def test_malformed_body_fails_naming_the_file(spark, small):
         "path string, modification_time timestamp_ntz, length bigint, content binary")
     with pytest.raises(Exception, match="2020010108.024"):
         fc.parsed_cells(files, cat).count()
+
+
+def test_backfill_resumes_and_reports(spark, odd):
+    import tempfile
+
+    files, cat, boxes = jobs._grid_inputs(spark, odd)
+    out = tempfile.mkdtemp(prefix="backfill-")
+    first = fc.forecast_backfill(spark, files, cat, boxes, out).collect()
+    ok = {r["issue_date"] for r in first if r["status"] == "ok"}
+    failed = {r["issue_date"]: r["reason"] for r in first if r["status"] == "failed"}
+    assert ok
+    assert all(reason for reason in failed.values())
+    table = fc.read_wide(spark, f"{out}/table")
+    assert {r[0] for r in table.select("issue_date").distinct().collect()} == ok
+    rows, _ = fc.forecast_rows(files, cat, boxes)
+    assert_same_rows(spark_rows(table), spark_rows(rows))
+    # A restart skips finished dates: no new ok record, same table.
+    again = fc.forecast_backfill(spark, files, cat, boxes, out).collect()
+    assert sum(1 for r in again if r["status"] == "ok") == len(ok)
+    assert_same_rows(spark_rows(fc.read_wide(spark, f"{out}/table")), spark_rows(rows))
+    # A forced redo of one date replaces only that date's partitions.
+    d = sorted(ok)[0]
+    fc.forecast_backfill(spark, files, cat, boxes, out, redo=[d])
+    assert_same_rows(spark_rows(fc.read_wide(spark, f"{out}/table")), spark_rows(rows))
+
+
+def test_station_ingest_quarantines_bad_lines(spark):
+    import datetime as dt
+
+    from gridrisk.sources import stations as st
+
+    # Made-up station day file: one good line, one short line, one blank line.
+    text = "1 120.5 45.5 100 20 10 30 0 5 ///\n2 121.0 46.0 90 21\n\n"
+    files = spark.createDataFrame(
+        [("/stations/net001/20200101.txt", dt.datetime(2020, 1, 2), len(text), bytearray(text.encode()))],
+        "path string, modification_time timestamp_ntz, length bigint, content binary")
+    good, bad = st.split_by_field_count(files)
+    g = good.collect()
+    assert [(r["station_id"], r["ic"], r["year"], r["month"], r["day"]) for r in g] == [(1, None, 2020, 1, 1)]
+    assert [(r["line_no"], r["n_fields"]) for r in bad.collect()] == [(2, 5)]
+    with pytest.raises(Exception, match="20200101.txt"):
+        st.dated_station_rows(files).collect()

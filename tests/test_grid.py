@@ -145,3 +145,41 @@ def test_station_ingest_quarantines_bad_lines(spark):
     assert [(r["line_no"], r["n_fields"]) for r in bad.collect()] == [(2, 5)]
     with pytest.raises(Exception, match="20200101.txt"):
         st.dated_station_rows(files).collect()
+
+
+def _regional(folder):
+    """(region, element, column, issue, day, iy, ix, value) of every cropped cell."""
+    boxes = pq.read_table(f"{folder}/region_boxes.parquet").to_pylist()
+    out = []
+    for path, el, col, issue, lead, first, content in _counted(folder):
+        day = issue + dt.timedelta(days=(lead - first) // 24)
+        for iy, ix, v in _cells(content):
+            for b in boxes:
+                if b["lon_min"] <= 70.0 + ix <= b["lon_max"] and b["lat_min"] <= iy <= b["lat_max"]:
+                    out.append((b["region"], el, col, issue, day, iy, ix, v))
+    return out
+
+
+def _pivot(cells, names):
+    wide = {}
+    for region, _, col, issue, day, iy, ix, v in cells:
+        if col in names:
+            wide.setdefault((region, issue, day, iy, ix), {})[col] = v
+    return [(*k, *[row.get(n) for n in names]) for k, row in wide.items()]
+
+
+def test_stack_align_and_merge_match_plain_parser(spark, small):
+    cells = _regional(small)
+    got = jobs.stack_leads(spark, small)
+    assert_same_rows(spark_rows(got), [(r, el, i, d, iy, ix, v) for r, el, _, i, d, iy, ix, v in cells])
+    canada = ["FFMC", "DMC", "DC", "FWI", "ISI", "BUI", "DSR"]
+    assert_same_rows(spark_rows(jobs.align_elements(spark, small)), _pivot(cells, canada))
+    assert_same_rows(spark_rows(jobs.merge_families(spark, small)), _pivot(cells, MEASURES))
+
+
+def test_canonical_names_follow_the_catalogue(spark, small):
+    names = {c["element"]: c["column_name"] for c in _catalog(small)}
+    want = []
+    for path, el, _, issue, lead, _, content in _counted(small):
+        want += [(names[el], issue, lead, iy, ix, v) for iy, ix, v in _cells(content)]
+    assert_same_rows(spark_rows(jobs.canonical_names(spark, small)), want)

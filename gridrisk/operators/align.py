@@ -1,7 +1,8 @@
 """Alignment of element grids into wide tables.
 
-The reference chain of 22 full outer joins per region becomes one conditional
-aggregation: cells of every element are grouped by their cell key and each measure is
+Aligning 23 element grids is, by definition, a chain of 22 full outer joins per region
+on the cell key; here it is one conditional aggregation instead: cells of every
+element are grouped by their cell key and each measure is
 picked out with ``max(CASE WHEN measure = m THEN value END)``. Because every
 (element, issue date, lead) comes from exactly one file, this equals the outer joins,
 costs one shuffle, and keeps partial aggregation map-side.

@@ -113,3 +113,18 @@ def test_one_hot_indicators(spark, odd):
     assert [c for c in df.columns if c.startswith("area_")] == cols and "area" not in df.columns
     total = df.select(sum(F.col(c) for c in cols).alias("s")).distinct().collect()
     assert [r["s"] for r in total] == [1]
+
+
+def test_blocked_neighbours_equal_brute_force(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    pts = rng.normal(size=(60, 3)).round(3)
+    rows = [("a" if i < 40 else "b", i, [float(x) for x in p]) for i, p in enumerate(pts)]
+    df = spark.createDataFrame(rows, "g string, _id bigint, _v array<double>")
+    got = {(r["_id"], r["_rank"]): r["_nid"] for r in smote.knn_blocked(df, ["g"], 5, block_size=7).collect()}
+    for g, ids in (("a", range(0, 40)), ("b", range(40, 60))):
+        for i in ids:
+            d = sorted((float(np.sum((pts[i] - pts[j]) ** 2)), j) for j in ids if j != i)
+            for rank, (_, j) in enumerate(d[:5], start=1):
+                assert got[(i, rank)] == j

@@ -128,3 +128,11 @@ def test_blocked_neighbours_equal_brute_force(spark):
             d = sorted((float(np.sum((pts[i] - pts[j]) ** 2)), j) for j in ids if j != i)
             for rank, (_, j) in enumerate(d[:5], start=1):
                 assert got[(i, rank)] == j
+
+
+def test_approximate_smote_adds_the_same_count(spark, small):
+    base = jobs.drop_incomplete(spark, small).select("region", "fire", *MEASURES)
+    exact = smote.smote(base, MEASURES, ["region"], "fire", ratio=0.3, k=5, seed=0)
+    approx = smote.smote(base, MEASURES, ["region"], "fire", ratio=0.3, k=5, seed=0, approx=True)
+    count = lambda df: dict(df.filter("synthetic").groupBy("region").count().collect())
+    assert count(approx) == count(exact)

@@ -120,6 +120,10 @@ def missing_elements(files: DataFrame, catalog: DataFrame, issue_date: dt.date,
 
 def _stamp_filter(files: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
     # A cheap path predicate ahead of parsing; exact matching happens in counted_files.
+    # A few dates become substring filters that reach the scan; many become one set test.
+    if len(dates) > 32:
+        stamp = F.regexp_extract("path", r"([0-9]{8})08\.[0-9]{3}$", 1)
+        return files.filter(stamp.isin([d.strftime("%Y%m%d") for d in dates]))
     cond = None
     for d in dates:
         c = F.col("path").contains(d.strftime("%Y%m%d") + "08.")

@@ -8,57 +8,19 @@ compared by their full digest, so a false positive costs a little work and no ac
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridrisk.llm import bloom
 from gridrisk.llm.text import single_spaced
 from gridrisk.session import checkpointed
 
-# Bits in one row of the filter table, as bitmap_construct_agg makes it.
-BLOCK_BITS = 32768
-# The filter never takes more than 2**30 bits (128 MB), whatever the number of rows:
-# beyond that it only lets more rows through to the exact comparison.
-MAX_FILTER_LOG2 = 30
-
 
 def text_digest(text: Column) -> Column:
     """Lower-case hex SHA-256 of the text in UTF-8 with white space runs made one space."""
     return F.sha2(F.encode(single_spaced(text), "UTF-8"), 256)
 
 
-def filter_log2(rows: int) -> int:
-    """log2 of the filter's bits: 16 to 32 bits per row within the fixed bounds."""
-    return max(16, min(MAX_FILTER_LOG2, math.ceil(math.log2(max(rows, 1))) + 4))
-
-
-def bit_positions(digest: Column, log2_bits: int) -> list[Column]:
-    """The row's bit in the lower and in the upper half of the filter."""
-    half = 1 << (log2_bits - 1)
-    h = F.xxhash64(digest)
-    return [h.bitwiseAND(F.lit(half - 1)),
-            F.shiftrightunsigned(h, 32).bitwiseAND(F.lit(half - 1)) + F.lit(half)]
-
-
-def repeated_bits(rows: DataFrame, digest: str, log2_bits: int) -> DataFrame:
-    """The filter: ``block`` and its ``bits``, set where at least two rows set them."""
-    return (
-        rows.select(F.explode(F.array(*bit_positions(F.col(digest), log2_bits))).alias("position"))
-        .groupBy("position").agg(F.count("*").alias("n"))
-        .filter("n > 1")
-        .groupBy(F.floor(F.col("position") / BLOCK_BITS).alias("block"))
-        .agg(F.bitmap_construct_agg(F.pmod("position", F.lit(BLOCK_BITS))).alias("bits"))
-    )
-
-
-def is_set(bits: Column, position: Column) -> Column:
-    """Whether the bit of a global position is set in its block; false without a block."""
-    offset = F.pmod(position, F.lit(BLOCK_BITS)).cast("int")
-    byte = F.conv(F.hex(F.substr(bits, F.shiftright(offset, 3) + 1, F.lit(1))), 16, 10).cast("int")
-    return F.coalesce(F.getbit(byte, offset.bitwiseAND(F.lit(7))) == 1, F.lit(False))
-
-
 def mark_copies(rows: DataFrame, id_col: str = "doc_id", digest: str = "text_sha256") -> DataFrame:
     """Every row with ``keep_id``, ``group_size`` and ``kept``.
 
@@ -68,17 +30,7 @@ def mark_copies(rows: DataFrame, id_col: str = "doc_id", digest: str = "text_sha
     """
     row, keeper, maybe = "__row", "__keeper", "__maybe"
     rows = checkpointed(rows.withColumn(row, F.monotonically_increasing_id()))
-    log2_bits = filter_log2(rows.count())
-    # At most 2**MAX_FILTER_LOG2 bits, so the filter always fits a broadcast.
-    seen_twice = checkpointed(repeated_bits(rows, digest, log2_bits))
-    probed = rows.withColumn(maybe, F.lit(True))
-    for i, position in enumerate(bit_positions(F.col(digest), log2_bits)):
-        block = seen_twice.select(F.col("block").alias(f"__block{i}"), F.col("bits").alias(f"__bits{i}"))
-        probed = (
-            probed.join(F.broadcast(block), F.floor(position / BLOCK_BITS) == F.col(f"__block{i}"), "left")
-            .withColumn(maybe, F.col(maybe) & is_set(F.col(f"__bits{i}"), position))
-            .drop(f"__block{i}", f"__bits{i}")
-        )
+    probed = bloom.probed(rows, digest, bloom.build(rows, digest, rows.count(), repeated=True), maybe)
     order = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.col(row).alias("row"))
     # Written out, so that both sides of the join below are exchanged and a text that fills
     # a third of the table can be split over many tasks.

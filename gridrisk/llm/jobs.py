@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridrisk.llm import exact_dedup, license_scan, mixing, quality_rules, sharding
+from gridrisk.llm import exact_dedup, license_scan, mixing, near_dedup, quality_rules, sharding
 from gridrisk.llm.text import filled, words
 from gridrisk.session import read_table
 
@@ -29,6 +29,11 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.mark_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the size of its shingle set, its group of near-copies and whether it stays."""
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"))
+
+
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its counts, whether it fails the base rules, and the final verdict."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")

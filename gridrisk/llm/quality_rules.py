@@ -25,7 +25,7 @@ class Limits:
 
     min_words: int = 50
     max_repeat_share: float = 0.5      # words in repeated 3-word windows, of all words
-    max_symbols_per_word: float = 0.5
+    max_symbols_per_word: float = 0.25
     max_duplicate_lines: float = 0.5   # lines equal to an earlier one, of all lines with a word
     max_host_failures: float = 0.5     # shrunken failure rate of a host
 

@@ -6,14 +6,31 @@ The folder holds the Parquet tables ``documents`` (doc_id, text, lang, source),
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridrisk.llm import exact_dedup, license_scan, mixing, near_dedup, quality_rules, sharding
+from gridrisk.llm import (exact_dedup, html_text, license_scan, line_quality, mixing, near_dedup, quality_rules,
+                            sharding, toxicity)
 from gridrisk.llm.text import filled, words
 from gridrisk.session import read_table
 
 
+# Scores from here on predict label 1.
+LABEL_1_FROM = 0.3
+
+
+def fold(id_col: str, folds: int) -> Column:
+    """A document's fold by the CRC-32 of its id as text."""
+    return F.pmod(F.crc32(F.encode(F.col(id_col).cast("string"), "UTF-8")), F.lit(folds))
+
+
+def with_verdict(scores: DataFrame, folds: int, held_out: int) -> DataFrame:
+    """Scores with the mark of the fold that was kept from training and the predicted label."""
+    return scores.select(
+        "doc_id", F.coalesce(fold("doc_id", folds) == held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= LABEL_1_FROM).cast("int").alias("predicted"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its size in words, its source's size and target, and the words taken."""
     docs = read_table(spark, folder, "documents").select(
@@ -55,3 +72,24 @@ def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.balanced_shards(docs, 24, order=("doc_id", "size", "text_crc32")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how likely it is toxic. A quarter of the ids is kept from training."""
+    docs = read_table(spark, folder, "documents")
+    known = read_table(spark, folder, "labels").filter(fold("doc_id", 4) != 2).filter("toxic is not null")
+    share = known.agg(F.avg("toxic")).first()[0] or 0.0
+    scores = toxicity.scored(docs, known.filter("toxic = 1"), share, unlabelled=docs.filter(fold("doc_id", 4) != 2))
+    return with_verdict(scores, 4, 2)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how good its text is. A fifth of the ids is kept from training."""
+    labels = (read_table(spark, folder, "labels").filter(fold("doc_id", 5) != 0).filter("quality is not null")
+              .select("doc_id", F.col("quality").alias("good")))
+    return with_verdict(line_quality.scored(read_table(spark, folder, "documents"), labels), 5, 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return html_text.extracted(read_table(spark, folder, "pages"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridrisk.llm import exact_dedup, mixing, quality_rules
+from gridrisk.llm import exact_dedup, jobs, mixing, near_dedup, piece_fst, quality_rules
 from gridrisk.llm.text import words
 from gridrisk.session import read_table, work_path
 
@@ -25,15 +25,27 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return exact_dedup.drop_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group that shares three quarters of its word shingles."""
+    return near_dedup.keep_one(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each source's share of the words, repeating or leaving out documents."""
     return mixing.mixed(docs.withColumn("__size", F.size(words(F.col("text"))).cast("long")), size="__size")
 
 
+def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Replace the texts by their token ids."""
+    return piece_fst.encoded(docs, piece_fst.compiled(jobs.tokenizer_file()))
+
+
 STAGES = [
     ("quality rules", drop_low_quality),
     ("exact dedup", drop_exact_copies),
+    ("near dedup", drop_near_copies),
     ("source mix", mix_sources),
+    ("token ids", tokenize),
 ]
 
 

@@ -11,25 +11,22 @@ from gridrisk.session import checkpointed
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest node, for all other nodes of ``a``-``b`` edges.
 
-    Alternates two steps that replace edges by edges to smaller neighbours, until each
-    node points at the smallest node of its component; the number of rounds grows with the
-    logarithm of the longest path. The edges are written out between rounds.
+    In each round every edge moves on to the smallest neighbour of its smaller end, and
+    what is next to one node is tied to the smallest of it. Paths halve, so the number of
+    rounds grows with the logarithm of the longest one. Edges are written out between rounds.
     """
-    edges = checkpointed(edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
+    edges = edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges, state = checkpointed(edges.distinct()), None
     while True:
-        # Larger neighbours of every node move to the smallest node next to it.
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = checkpointed(both.groupBy(F.col("a").alias("k")).agg(F.min("b").alias("m")))
-        moved = (both.join(least, F.col("a") == F.col("k")).filter("b > a")
-                 .select(F.col("b").alias("a"), F.least("a", "m").alias("b")).filter("a <> b").distinct())
-        moved = checkpointed(moved)
-        # Smaller neighbours of every node, and the node, move to the smallest of them.
-        least = checkpointed(moved.groupBy(F.col("a").alias("k")).agg(F.min("b").alias("m")))
+        # Written out, so that the edges of a node with very many of them can be split below.
+        up = checkpointed(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("up")))
+        moved = (edges.join(up, F.col("b") == F.col("node"), "left")
+                 .select("a", F.coalesce("up", "b").alias("b")).distinct())
+        tied = moved.groupBy("a").agg(F.min("b").alias("least"), F.collect_set("b").alias("all"))
         edges = checkpointed(
-            moved.join(least, F.col("a") == F.col("k"))
-            .select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
-            .distinct())
+            tied.select(F.explode(F.transform("all", lambda b: F.struct(
+                F.when(b == F.col("least"), F.col("a")).otherwise(b).alias("a"), F.col("least").alias("b")))).alias("edge"))
+            .select("edge.*").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -6,11 +6,13 @@ The folder holds the Parquet tables ``documents`` (doc_id, text, lang, source),
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridrisk.llm import (exact_dedup, html_text, license_scan, line_quality, mixing, near_dedup, quality_rules,
-                            sharding, toxicity)
+from gridrisk.llm import (exact_dedup, html_text, license_scan, line_quality, mixing, near_dedup, piece_fst,
+                            quality_rules, sharding, toxicity)
 from gridrisk.llm.text import filled, words
 from gridrisk.session import read_table
 
@@ -90,6 +92,17 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return with_verdict(line_quality.scored(read_table(spark, folder, "documents"), labels), 5, 0)
 
 
+def tokenizer_file() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its SentencePiece ids, their number and whether they decode to the text."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return piece_fst.encoded(docs, piece_fst.compiled(tokenizer_file()))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length."""
     return html_text.extracted(read_table(spark, folder, "pages"))

@@ -7,8 +7,9 @@ confirm it. Two devices keep common passages and large groups from producing all
 
 * A text is listed only under its rarest kept hashes, as many as a similar text cannot
   avoid; a passage that many otherwise different texts share is never rare in them.
-* The texts of a list are first compared with one of them. Only texts that this leaves in
-  different groups are compared with each other.
+* The texts of a list are first compared with one of them, its head. Only texts that are
+  not linked to the head meet the others, in blocks of bounded size that return no more
+  links than they have texts.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ PERCENT = 75
 # Of the 64 smallest hashes of the union of two such texts, at least 32 are common to both
 # but for one pair in 100,000 at exactly 75%, and far fewer above.
 SURE_HITS = SKETCH // 2
+# Texts on either side of a block that is compared at once.
+BLOCK = 500
 
 
 def hits_needed(length: int) -> int:
@@ -106,16 +109,19 @@ def likely_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     )
 
 
-def confirmed_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``a``-``b`` pairs whose full sets reach the wanted similarity.
+def full_sets(docs: DataFrame, ids: DataFrame, count: int) -> DataFrame:
+    """``id`` and whole ``set`` of the texts in question, and of a few others.
 
-    Sets are made again for the texts in question only; a Bloom filter of their ids keeps
-    all other texts out of the shuffle.
+    A Bloom filter of the ids keeps all other texts out of the work and the shuffle.
     """
+    asked = bloom.probed(docs, "id", bloom.build(ids, "id", count), "__asked").filter("__asked")
+    return asked.select("id", "text").mapInArrow(_set_batches, "id long, set array<bigint>")
+
+
+def confirmed_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``a``-``b`` pairs whose full sets reach the wanted similarity."""
     pairs = checkpointed(pairs)
-    ids = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    asked = bloom.probed(docs, "id", bloom.build(ids, "id", ids.count()), "__asked").filter("__asked").select("id", "text")
-    sets = checkpointed(asked.mapInArrow(_set_batches, "id long, set array<bigint>").join(ids, "id", "left_semi"))
+    sets = full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), 2 * pairs.count())
     common = F.size(F.array_intersect("__a", "__b"))
     return (
         pairs.join(sets.select(F.col("id").alias("b"), F.col("set").alias("__b")), "b")
@@ -125,6 +131,49 @@ def confirmed_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def common_counts(one: list[np.ndarray], two: list[np.ndarray], width: int = 2048) -> np.ndarray:
+    """The size of every intersection of a set of ``one`` with a set of ``two``."""
+    sizes = np.array([len(s) for s in [*one, *two]])
+    hashes, column = np.unique(np.concatenate([*one, *two]), return_inverse=True)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    # Hashes on one side only are in no intersection; the others become matrix columns.
+    left = row < len(one)
+    both = (np.bincount(column[left], minlength=len(hashes)) > 0) & (np.bincount(column[~left], minlength=len(hashes)) > 0)
+    new = np.cumsum(both) - 1
+    row, column = row[both[column]], new[column[both[column]]]
+    out = np.zeros((len(one), len(two)), np.float32)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    for start in range(0, int(both.sum()), width):
+        a, b = np.searchsorted(column, [start, start + width])
+        table = np.zeros((len(sizes), width), np.float32)
+        table[row[a:b], column[a:b] - start] = 1
+        out += table[:len(one)] @ table[len(one):].T
+    return out
+
+
+def _linked_in_block(block: pa.Table) -> pa.Table:
+    """Links that connect all similar texts of a block, one of them open: at most one per text."""
+    order = np.array(block["open"].to_pylist(), bool)
+    ids = block["id"].to_numpy()
+    sets = [np.asarray(s, np.int64) for s in block["set"].to_numpy()]
+    one, two = np.flatnonzero(order), np.flatnonzero(~order)
+    if not len(one) or not len(two):
+        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+    common = common_counts([sets[i] for i in one], [sets[i] for i in two])
+    sizes = np.array([len(s) for s in sets], np.float32)
+    linked = 100 * common >= PERCENT * (sizes[one][:, None] + sizes[two][None, :] - common)
+    top_one, top_two = ids[one].copy(), ids[two].copy()
+    while True:
+        new_one = np.minimum(top_one, np.where(linked, top_two[None, :], np.iinfo(np.int64).max).min(1))
+        new_two = np.minimum(top_two, np.where(linked, new_one[:, None], np.iinfo(np.int64).max).min(0))
+        if (new_one == top_one).all() and (new_two == top_two).all():
+            break
+        top_one, top_two = new_one, new_two
+    a, b = np.concatenate([top_one, top_two]), np.concatenate([ids[one], ids[two]])
+    return pa.table({"a": a[a != b], "b": b[a != b]})
+
+
 def listed(sketches: DataFrame) -> DataFrame:
     """Inverted lists: ``hash``, and the ``id`` of every text that has it among its rarest."""
     kept = sketches.select("id", F.size("sketch").alias("length"), F.explode("sketch").alias("hash"))
@@ -141,25 +190,34 @@ def listed(sketches: DataFrame) -> DataFrame:
 
 
 def links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """``a``-``b`` links that connect all similar texts; one row per distinct set in ``sketches``."""
+    """``a``-``b`` links that connect all similar texts; one row per distinct set in ``sketches``.
+
+    Tables are written out before joins in which a list or a text can have very many rows.
+    """
     lists = checkpointed(listed(sketches))
     heads = checkpointed(lists.groupBy(F.col("hash").alias("key")).agg(F.min("id").alias("head"), F.count("*").alias("n")).filter("n > 1"))
-    headed = checkpointed(lists.join(heads, F.col("hash") == F.col("key")).select("hash", "id", "head"))
-    first = headed.filter("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
+    headed = lists.join(heads, F.col("hash") == F.col("key")).filter("id <> head")
+    first = checkpointed(headed.select(F.col("head").alias("a"), F.col("id").alias("b")).distinct())
     found = checkpointed(confirmed_pairs(likely_pairs(first, sketches), docs))
-    groups = connected_components(found)
-    # What remains: texts of one list in different groups, the head aside, which has met all.
-    grouped = checkpointed(
-        headed.filter("id <> head").join(groups, F.col("id") == F.col("node"), "left")
-        .select("hash", "id", F.coalesce("component", "id").alias("group")))
-    open_lists = checkpointed(
-        grouped.groupBy(F.col("hash").alias("key")).agg(F.min("group").alias("lo"), F.max("group").alias("hi"))
-        .filter("lo <> hi").select("key"))
-    rest = checkpointed(grouped.join(open_lists, F.col("hash") == F.col("key")).drop("key"))
-    other = rest.select("hash", F.col("id").alias("b"), F.col("group").alias("group_b"))
-    second = (rest.join(other, "hash").filter("id < b and `group` <> group_b")
-              .select(F.col("id").alias("a"), "b").distinct())
-    return found.unionByName(confirmed_pairs(likely_pairs(second, sketches), docs))
+    # Texts linked to a head need no comparison with each other. Its other texts are open:
+    # they are compared with all of the head's texts, in blocks of bounded size.
+    pairs = first.join(found.withColumn("closed", F.lit(True)), ["a", "b"], "left").select(
+        F.col("a").alias("head"), F.col("b").alias("id"), F.col("closed").isNull().alias("open"))
+    sizes = checkpointed(
+        pairs.groupBy(F.col("head").alias("key")).agg(F.count("*").alias("n"), F.count_if("open").alias("n_open"))
+        .filter("n > 1 and n_open > 0")
+        .select("key", F.ceil(F.col("n") / BLOCK).alias("parts"), F.ceil(F.col("n_open") / BLOCK).alias("open_parts")))
+    split = checkpointed(pairs.join(sizes, F.col("head") == F.col("key")))
+    place = F.xxhash64("id")
+    all_parts = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    open_parts = F.sequence(F.lit(0).cast("long"), F.col("open_parts") - 1)
+    blocks = (
+        split.filter("open").select("head", "id", F.lit(True).alias("open"), F.pmod(place, "open_parts").alias("i"), F.explode(all_parts).alias("j"))
+        .unionByName(split.select("head", "id", F.lit(False).alias("open"), F.explode(open_parts).alias("i"), F.pmod(place, "parts").alias("j"))))
+    sets = full_sets(docs, split.select("id"), split.count())
+    late = (blocks.join(sets, "id").select("head", "i", "j", "id", "open", "set")
+            .groupBy("head", "i", "j").applyInArrow(_linked_in_block, "a long, b long"))
+    return found.unionByName(late)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:

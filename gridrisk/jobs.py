@@ -333,8 +333,8 @@ def csv_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Fire points written as a header CSV folder and read back with the explicit schema."""
     points = read_table(spark, tables, "fire_points")
     out = work_path(spark, "fire_points_csv")
-    pts.write_points_csv(points.select(*pts.FIRE_POINT_SCHEMA.fieldNames()), out)
-    return pts.read_points_csv(spark, out)
+    pts.write_text_csv(points.select(*pts.FIRE_POINT_SCHEMA.fieldNames()), out)
+    return pts.read_text_csv(spark, out)
 
 
 def week_interval(spark: SparkSession, tables: str) -> DataFrame:
@@ -374,9 +374,8 @@ def fire_point_raster_sampling(spark: SparkSession, tables: str) -> DataFrame:
     cols = ["point_id", "satellite", "fire_time", "lon", "lat", "confidence", "land_type", "note",
             "file_path", "band_value"]
     path = work_path(spark, "fire_point_samples")
-    out.select(*cols).write.mode("overwrite").option("header", "true").csv(path)
-    schema = out.select(*cols).schema
-    return spark.read.schema(schema).option("header", "true").csv(path)
+    pts.write_text_csv(out.select(*cols), path)
+    return pts.read_text_csv(spark, path, out.select(*cols).schema)
 
 
 # ----------------------------------------------------------------- training rows

@@ -19,37 +19,43 @@ FIRE_POINT_SCHEMA = T.StructType(
     ]
 )
 
-# CSV options that round-trip text exactly: blanks kept, empty strings distinct from NULL.
+# NULL is written as \\N, so that it stays apart from an empty text in every column.
+NULL_MARK = "\\N"
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": '""',
-    "nullValue": "",
-    "quoteAll": "false",
+    "nullValue": NULL_MARK,
     "escape": '"',
     "multiLine": "true",
     "encoding": "UTF-8",
 }
 
 
-def write_points_csv(points: DataFrame, path: str) -> None:
-    """Write fire points as a header CSV folder; text survives byte for byte."""
-    opts = dict(CSV_OPTIONS)
-    opts["emptyValue"] = '""'
-    points.write.mode("overwrite").options(**opts).csv(path)
+def _text_columns(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema if isinstance(f.dataType, T.StringType)]
 
 
-def read_points_csv(spark: SparkSession, path: str, schema: T.StructType = FIRE_POINT_SCHEMA) -> DataFrame:
-    """Read a header CSV of fire points with an explicit schema (no inference)."""
-    opts = dict(CSV_OPTIONS)
-    opts["emptyValue"] = ""
-    return spark.read.schema(schema).options(**opts).csv(path)
+def write_text_csv(rows: DataFrame, path: str) -> None:
+    """Write a header CSV folder that ``read_text_csv`` reads back unchanged.
+
+    A text that starts with a backslash gets another one, so that none looks like NULL.
+    """
+    marked = {c: F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), F.col(c))).otherwise(F.col(c))
+              for c in _text_columns(rows.schema)}
+    rows.withColumns(marked).write.mode("overwrite").options(**CSV_OPTIONS, emptyValue='""').csv(path)
+
+
+def read_text_csv(spark: SparkSession, path: str, schema: T.StructType = FIRE_POINT_SCHEMA) -> DataFrame:
+    """Read a folder of ``write_text_csv`` with an explicit schema (no inference)."""
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue="").csv(path)
+    return rows.withColumns({c: F.when(F.col(c).startswith("\\"), F.substr(F.col(c), F.lit(2))).otherwise(F.col(c))
+                             for c in _text_columns(schema)})
 
 
 def parse_fire_time(text: Column) -> Column:
     """Exactly ``yyyy-MM-dd HH:mm:ss`` as TIMESTAMP_NTZ; any other text is NULL."""
-    pat = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+    pat = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
     parts = [F.regexp_extract(text, pat, i).try_cast("int") for i in range(1, 7)]
     ts = F.try_make_timestamp_ntz(*parts)
     return F.when(text.rlike(pat), ts)

@@ -173,7 +173,7 @@ def forecast_backfill(spark: SparkSession, tables: str) -> DataFrame:
     files, cat, boxes = _grid_inputs(spark, tables)
     out = work_path(spark, "forecast_backfill")
     fc.forecast_backfill(spark, files, cat, boxes, out)
-    return fc.read_wide(spark, f"{out}/table")
+    return fc.read_backfill(spark, out)
 
 
 def backfill_rows(spark: SparkSession, tables: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from gridrisk.config import CELL_KEY, DEFAULT_GRID, HORIZON_DAYS, MEASURES, GridSpec
 from gridrisk.operators.align import pivot_measures
 from gridrisk.operators.grid import box_row_range, crop_to_regions, with_coordinates
-from gridrisk.session import checkpointed, collect_bounded, spread
+from gridrisk.session import checkpointed, collect_bounded, path_exists, spread
 from gridrisk.sources.grid_archive import (
     ARCHIVE_ROOT,
     counted_files,
@@ -226,18 +226,9 @@ def forecast_backfill(
     """
     runs_path = f"{out_path}/_runs"
     table_path = f"{out_path}/table"
-    try:
-        done = spark.read.schema(RUNS_SCHEMA).parquet(runs_path)
-        ok_dates = {
-            r["issue_date"]
-            for r in collect_bounded(
-                done.filter(F.col("status") == "ok").select("issue_date").distinct(),
-                10_000_000, "finished dates")
-        }
-    except Exception as exc:  # first run: no report yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        ok_dates = set()
+    ok_dates = set()
+    if path_exists(spark, runs_path):  # else it is the first run
+        ok_dates = {r["issue_date"] for r in collect_bounded(finished_dates(spark, out_path), 10_000_000, "finished dates")}
     ok_dates -= set(redo)
 
     report = _date_report(files, catalog, grid, horizon, root)
@@ -266,6 +257,18 @@ def forecast_backfill(
         spark.createDataFrame([], RUNS_SCHEMA)
 
 
+def finished_dates(spark: SparkSession, out_path: str) -> DataFrame:
+    """``issue_date`` of every date whose latest attempt succeeded."""
+    runs = spark.read.schema(RUNS_SCHEMA).parquet(f"{out_path}/_runs")
+    return (runs.groupBy("issue_date").agg(F.max_by("status", "finished_at").alias("status"))
+            .filter("status = 'ok'").select("issue_date"))
+
+
+def read_backfill(spark: SparkSession, out_path: str) -> DataFrame:
+    """The wide rows of a backfill; a date whose latest attempt failed has none."""
+    return read_wide(spark, f"{out_path}/table").join(finished_dates(spark, out_path), "issue_date", "left_semi").select(*WIDE_COLUMNS)
+
+
 def _record(spark: SparkSession, runs_path: str, rows: list) -> None:
     if not rows:
         return

@@ -183,3 +183,16 @@ def test_canonical_names_follow_the_catalogue(spark, small):
     for path, el, _, issue, lead, _, content in _counted(small):
         want += [(names[el], issue, lead, iy, ix, v) for iy, ix, v in _cells(content)]
     assert_same_rows(spark_rows(jobs.canonical_names(spark, small)), want)
+
+
+def test_failed_redo_leaves_no_rows(spark, odd, tmp_path):
+    files, cat, boxes = jobs._grid_inputs(spark, odd)
+    out = str(tmp_path / "backfill")
+    first = fc.forecast_backfill(spark, files, cat, boxes, out)
+    day = first.filter("status = 'ok'").agg({"issue_date": "min"}).first()[0]
+    rows = fc.read_backfill(spark, out).filter(fc.F.col("issue_date") == day).count()
+    # One element of the archive is taken away, so the repeated date is incomplete.
+    fc.forecast_backfill(spark, files.filter("path not like '%/tmin/%'"), cat, boxes, out, redo=[day])
+    assert rows > 0 and fc.read_backfill(spark, out).filter(fc.F.col("issue_date") == day).count() == 0
+    fc.forecast_backfill(spark, files, cat, boxes, out)
+    assert fc.read_backfill(spark, out).filter(fc.F.col("issue_date") == day).count() == rows

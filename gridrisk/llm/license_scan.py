@@ -7,8 +7,6 @@ equality join, so a line meets only the few templates it could match.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,12 +55,8 @@ def scan(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
     Of equally similar templates the first by name and text wins. Texts without a notice,
     empty and NULL ones give no row; repeated rows are reported each time.
     """
-    # A line of the right number of bigrams has at least as many word gaps; most lines are
-    # longer or shorter than every notice and stop here, before they are normalised.
-    longest = math.floor(max(len(n) for _, n in notices) * (2 - min_dice) / min_dice * 2)
     lines = (
         docs.select(id_col, F.posexplode(F.split(filled(F.col(text)), "\n")).alias("line", "notice"))
-        .filter(F.length(F.trim("notice")).between(1, longest))
         .withColumn("pairs", bigrams(F.col("notice")))
     )
     templates = template_table(docs.sparkSession, notices, min_dice).select(

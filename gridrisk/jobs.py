@@ -3,7 +3,8 @@
 Each function takes a SparkSession and the folder that holds the Parquet tables
 (``grid_files``, ``station_files``, ``fire_points``, ``raster_cells``, ``samples``,
 ``element_catalog``, ``region_boxes``) and returns a DataFrame. Jobs that write
-products write below the session's shared work folder (``spark.checkpoint.dir``).
+lasting products take an output folder ``out`` (default: one in the session's
+warehouse); work tables go below the shared folder ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from gridrisk.operators.align import pivot_measures
 from gridrisk.operators.grid import with_coordinates
 from gridrisk.plans import forecast as fc
 from gridrisk.plans import training as tr
-from gridrisk.session import checkpointed, collect_bounded, read_table, shared_dir, work_path
+from gridrisk.session import checkpointed, collect_bounded, read_table, store_path, work_path
 from gridrisk.sources import grid_archive as ga
 from gridrisk.sources import points as pts
 from gridrisk.sources import products
@@ -159,21 +160,21 @@ def merge_families(spark: SparkSession, tables: str) -> DataFrame:
     return pivot_measures(cells, MEASURES, fc.CELL_KEY, name_col="column_name")
 
 
-def forecast_table(spark: SparkSession, tables: str) -> DataFrame:
+def forecast_table(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """The wide table of the latest forecast run, written partitioned and read back."""
     files, cat, boxes = _grid_inputs(spark, tables)
-    wide = fc.forecast_table(files, cat, boxes)
-    out = work_path(spark, "forecast_table")
-    fc.write_wide(wide, out)
-    return fc.read_wide(spark, out)
+    day = fc.complete_run(files, cat)
+    out = out or store_path(spark, "forecast_table", tables)
+    fc.write_wide(fc.forecast_table(files, cat, boxes, day), out)
+    return fc.read_wide(spark, out).filter(F.col("issue_date") == F.lit(day))
 
 
-def forecast_backfill(spark: SparkSession, tables: str) -> DataFrame:
-    """The wide table of every issue date, built by the resumable backfill and read back."""
+def forecast_backfill(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """The wide table of every issue date; a rerun builds only dates whose files changed."""
     files, cat, boxes = _grid_inputs(spark, tables)
-    out = work_path(spark, "forecast_backfill")
-    fc.forecast_backfill(spark, files, cat, boxes, out)
-    return fc.read_backfill(spark, out)
+    out = out or store_path(spark, "forecast_backfill", tables)
+    runs = fc.forecast_backfill(spark, files, cat, boxes, out)
+    return fc.read_backfill(spark, out, runs)
 
 
 def backfill_rows(spark: SparkSession, tables: str) -> DataFrame:

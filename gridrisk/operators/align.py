@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridrisk.config import CELL_KEY
@@ -23,27 +23,12 @@ def pivot_measures(
     measures: Sequence[str],
     key: Sequence[str] = CELL_KEY,
     name_col: str = "measure",
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Long cells ``(key.., measure, value)`` to one row per key and one column per measure.
 
-    A key present for any measure gives a row; absent or NaN values are NULL.
+    A key present for any measure gives a row; absent or NaN values are NULL. ``extra``
+    aggregates are added to the measures.
     """
     aggs = [F.max(F.when(F.col(name_col) == m, F.col("value"))).alias(m) for m in measures]
-    return cells.groupBy(*key).agg(*aggs)
-
-
-def merge_wide(tables: Sequence[DataFrame], key: Sequence[str] = CELL_KEY) -> DataFrame:
-    """Full outer join of wide tables on ``key``; each measure comes from its own table.
-
-    Written as ``unionByName`` plus one grouped ``max`` per measure: one shuffle for any
-    number of tables, with the same rows as a chain of full outer joins when the tables
-    have disjoint measures and unique keys.
-    """
-    cols: list[str] = []
-    for t in tables:
-        cols += [c for c in t.columns if c not in key and c not in cols]
-    stacked = None
-    for t in tables:
-        t2 = t.select(*key, *[F.col(c) if c in t.columns else F.lit(None).cast("double").alias(c) for c in cols])
-        stacked = t2 if stacked is None else stacked.unionByName(t2)
-    return stacked.groupBy(*key).agg(*[F.max(c).alias(c) for c in cols])
+    return cells.groupBy(*key).agg(*aggs, *extra)

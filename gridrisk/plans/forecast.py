@@ -8,7 +8,6 @@ elements of each cell and valid day. No Python runs in any task.
 from __future__ import annotations
 
 import datetime as dt
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +17,14 @@ from pyspark.sql import types as T
 from gridrisk.config import CELL_KEY, DEFAULT_GRID, HORIZON_DAYS, MEASURES, GridSpec
 from gridrisk.operators.align import pivot_measures
 from gridrisk.operators.grid import box_row_range, crop_to_regions, with_coordinates
-from gridrisk.session import checkpointed, collect_bounded, path_exists, spread
+from gridrisk.session import collect_bounded, path_exists, spread, written
 from gridrisk.sources.grid_archive import (
     ARCHIVE_ROOT,
     counted_files,
     explode_cells,
-    is_bad_token,
-    token_value,
-    with_tokens,
+    fail_on_problem,
+    with_values,
+    within_dates,
 )
 
 WIDE_COLUMNS = CELL_KEY + ["lon", "lat"] + MEASURES
@@ -66,8 +65,8 @@ def parsed_cells(
         counted = counted.filter(F.col("wrapped") == F.lit(wrapped))
     if families is not None:
         counted = counted.filter(F.col("family").isin(list(families)))
-    toks = with_tokens(spread(counted.select(*_FILE_COLS, "content"), "path"), grid, on_bad="fail")
-    return explode_cells(toks.drop("n_tokens"), grid, rows=rows)
+    parsed = with_values(spread(counted.select(*_FILE_COLS, "content"), "path"), grid)
+    return explode_cells(fail_on_problem(parsed), grid, rows)
 
 
 def regional_cells(
@@ -95,40 +94,35 @@ def wide_from_cells(cells: DataFrame, measures: Sequence[str] = MEASURES,
     return with_coordinates(wide, grid).select(*CELL_KEY, "lon", "lat", *measures)
 
 
-def latest_issue_date(files: DataFrame, catalog: DataFrame, horizon: int = HORIZON_DAYS,
-                      root: str = ARCHIVE_ROOT) -> dt.date:
-    """The latest issue date that has at least one counted file (reads paths only)."""
-    row = counted_files(files.select("path"), catalog, horizon, root).agg(F.max("issue_date")).first()
-    if row is None or row[0] is None:
-        raise ValueError("the archive holds no counted grid file")
-    return row[0]
+def run_report(files: DataFrame, catalog: DataFrame, horizon: int = HORIZON_DAYS,
+               root: str = ARCHIVE_ROOT) -> DataFrame:
+    """Per issue date with a counted file: ``missing`` elements and a ``listing`` number.
 
-
-def missing_elements(files: DataFrame, catalog: DataFrame, issue_date: dt.date,
-                     horizon: int = HORIZON_DAYS, root: str = ARCHIVE_ROOT) -> list[str]:
-    """Catalogue elements without any counted file for one issue date."""
-    found = (
-        counted_files(files.select("path"), catalog, horizon, root)
-        .filter(F.col("issue_date") == F.lit(issue_date))
-        .select("element")
-        .distinct()
-    )
-    rows = collect_bounded(catalog.select("element").join(found, "element", "left_anti"), 10_000,
-                           "missing elements")
-    return sorted(r["element"] for r in rows)
-
-
-def _stamp_filter(files: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
-    # A cheap path predicate ahead of parsing; exact matching happens in counted_files.
-    # A few dates become substring filters that reach the scan; many become one set test.
-    if len(dates) > 32:
-        stamp = F.regexp_extract("path", r"([0-9]{8})08\.[0-9]{3}$", 1)
-        return files.filter(stamp.isin([d.strftime("%Y%m%d") for d in dates]))
-    cond = None
-    for d in dates:
-        c = F.col("path").contains(d.strftime("%Y%m%d") + "08.")
-        cond = c if cond is None else (cond | c)
-    return files.filter(cond) if cond is not None else files
+    Reads no contents. ``listing`` changes when a file of the date arrives, leaves or is
+    delivered again.
+    """
+    marks = [c for c in ("path", "modification_time", "length") if c in files.columns]
+    counted = counted_files(files.select(*marks), catalog, horizon, root)
+    per_date = counted.groupBy("issue_date").agg(
+        F.collect_set("element").alias("found"),
+        F.sum(F.pmod(F.xxhash64(*marks), F.lit(1 << 40))).alias("listing"))
+    names = sorted(r["element"] for r in collect_bounded(catalog.select("element"), 10_000, "element catalogue"))
+    missing = F.array_except(F.array(*map(F.lit, names)), "found")
+    return per_date.select("issue_date", F.array_sort(missing).alias("missing"), "listing")
+
+
+def complete_run(files: DataFrame, catalog: DataFrame, issue_date: dt.date | None = None,
+                 horizon: int = HORIZON_DAYS, root: str = ARCHIVE_ROOT) -> dt.date:
+    """The given issue date, or the latest one; fails if the run lacks an element."""
+    report = run_report(files, catalog, horizon, root)
+    if issue_date is not None:
+        report = report.filter(F.col("issue_date") == F.lit(issue_date))
+    run = report.orderBy(F.desc("issue_date")).first()
+    if run is None:
+        raise ValueError(f"the archive holds no counted grid file{f' of {issue_date}' if issue_date else ''}")
+    if run["missing"]:
+        raise ValueError(f"issue date {run['issue_date']}: no counted file for element(s) {', '.join(run['missing'])}")
+    return run["issue_date"]
 
 
 def forecast_table(
@@ -146,27 +140,20 @@ def forecast_table(
     where a file is missing or a value is NaN. An element with no counted file fails
     naming it; a body of the wrong size fails naming the file.
     """
-    report = {r["issue_date"]: list(r["missing"]) for r in collect_bounded(
-        _date_report(files, catalog, grid, horizon, root), 10_000_000, "issue dates")}
-    if not report:
-        raise ValueError("the archive holds no counted grid file")
-    if issue_date is None:
-        issue_date = max(report)
-    missing = report.get(issue_date)
-    if missing is None:
-        missing = missing_elements(files, catalog, issue_date, horizon, root)
-    if missing:
-        raise ValueError(f"issue date {issue_date}: no counted file for element(s) {', '.join(missing)}")
-    run = _stamp_filter(files, [issue_date])
+    issue_date = complete_run(files, catalog, issue_date, horizon, root)
+    run = within_dates(files, catalog, issue_date, issue_date, root)
     cells = regional_cells(run, catalog, boxes, grid, horizon, root=root)
     cells = cells.filter(F.col("issue_date") == F.lit(issue_date))
     return wide_from_cells(cells, MEASURES, grid)
 
 
 def write_wide(wide: DataFrame, path: str) -> None:
-    """Write wide rows partitioned by region and issue date, replacing only those partitions."""
+    """Write wide rows partitioned by region and issue date, replacing only those partitions.
+
+    Rows are gathered by partition first, so that a partition gets few files.
+    """
     (
-        wide.select(*WIDE_COLUMNS)
+        wide.select(*WIDE_COLUMNS).hint("rebalance", "region", "issue_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("region", "issue_date")
@@ -182,21 +169,51 @@ def read_wide(spark: SparkSession, path: str) -> DataFrame:
 RUNS_SCHEMA = T.StructType(
     [
         T.StructField("issue_date", T.DateType()),
+        T.StructField("listing", T.LongType()),
         T.StructField("status", T.StringType()),
         T.StructField("reason", T.StringType()),
-        T.StructField("finished_at", T.TimestampNTZType()),
+        T.StructField("finished_at", T.TimestampType()),
     ]
 )
 
 
-def _date_report(files: DataFrame, catalog: DataFrame, grid: GridSpec, horizon: int,
-                 root: str) -> DataFrame:
-    """Per counted issue date: the missing elements (from paths only)."""
-    counted = counted_files(files.select("path"), catalog, horizon, root)
-    per_date = counted.groupBy("issue_date").agg(F.collect_set("element").alias("found"))
-    names = [r["element"] for r in collect_bounded(catalog.select("element"), 10_000, "element catalogue")]
-    expected = F.array(*[F.lit(n) for n in sorted(names)])
-    return per_date.select("issue_date", F.array_sort(F.array_except(expected, "found")).alias("missing"))
+def build_runs(files: DataFrame, catalog: DataFrame, boxes: DataFrame, report: DataFrame,
+               grid: GridSpec = DEFAULT_GRID, horizon: int = HORIZON_DAYS,
+               root: str = ARCHIVE_ROOT) -> tuple[DataFrame, DataFrame]:
+    """Wide rows of the reported issue dates, and what became of each date.
+
+    ``report`` is a written table with the columns of ``run_report``. All its dates are
+    parsed in one job. A date lacking an element or with a malformed file has no rows; the
+    second result has ``issue_date, listing, status, reason`` with status ``ok`` or ``failed``.
+    """
+    spark = files.sparkSession
+    complete = report.filter(F.size("missing") == 0)
+    span = complete.agg(F.min("issue_date"), F.max("issue_date")).first()
+    missing = F.when(F.size("missing") > 0, F.concat(F.lit("missing element(s): "), F.array_join("missing", ", ")))
+    if span[0] is None:
+        return spark.createDataFrame([], WIDE_SCHEMA), report.select(
+            "issue_date", "listing", F.lit("failed").alias("status"), missing.alias("reason"))
+    counted = counted_files(within_dates(files, catalog, *span, root).select("path", "content"), catalog, horizon, root)
+    counted = counted.join(complete.select("issue_date"), "issue_date", "left_semi")
+    parsed = with_values(spread(counted.select(*_FILE_COLS, "content"), "path"), grid)
+    cells = with_coordinates(explode_cells(parsed, grid, box_row_range(boxes, grid)), grid)
+    wide = pivot_measures(crop_to_regions(cells, boxes, keep=F.col("iy") < 0), MEASURES, CELL_KEY,
+                          name_col="column_name", extra=[F.min("problem").alias("problem")])
+    staged = written(with_coordinates(wide, grid).select(*WIDE_COLUMNS, "problem"), "forecast-rows")
+    malformed = staged.filter(F.col("iy") < 0).groupBy("issue_date").agg(F.min("problem").alias("problem"))
+    reason = F.coalesce(missing, "problem")
+    runs = written(report.join(malformed, "issue_date", "left").select(
+        "issue_date", "listing", F.when(reason.isNull(), "ok").otherwise("failed").alias("status"),
+        reason.alias("reason")), "forecast-runs")
+    sound = runs.filter("status = 'ok'").select("issue_date")
+    return staged.filter(F.col("iy") >= 0).join(sound, "issue_date", "left_semi").select(*WIDE_COLUMNS), runs
+
+
+def forecast_rows(files: DataFrame, catalog: DataFrame, boxes: DataFrame, grid: GridSpec = DEFAULT_GRID,
+                  horizon: int = HORIZON_DAYS, root: str = ARCHIVE_ROOT) -> tuple[DataFrame, DataFrame]:
+    """``build_runs`` for every issue date of the archive, without keeping a table."""
+    report = written(run_report(files, catalog, horizon, root), "run-report")
+    return build_runs(files, catalog, boxes, report, grid, horizon, root)
 
 
 def forecast_backfill(
@@ -208,135 +225,46 @@ def forecast_backfill(
     grid: GridSpec = DEFAULT_GRID,
     horizon: int = HORIZON_DAYS,
     root: str = ARCHIVE_ROOT,
-    dates_per_job: int | None = None,
     redo: Sequence[dt.date] = (),
 ) -> DataFrame:
-    """Build the wide table for every issue date of the archive; resumable and idempotent.
-
-    * Dates are processed in batches of ``dates_per_job`` (default: enough dates to
-      give every core about one split of files, at least 16); each batch is one parse
-      job whose output replaces exactly its own ``region/issue_date`` partitions.
-    * ``{out_path}/_runs`` records each finished date (``ok`` or ``failed`` with the
-      reason). A restart skips ``ok`` dates, so a stopped backfill resumes where it
-      stopped; failed dates are retried (a late file may have arrived). ``redo`` forces
-      dates to be rebuilt.
-    * A date lacking an element, or with a malformed body, yields no rows and is reported.
-
-    Returns the ``_runs`` report; read the table with ``read_wide``.
+    """Bring the wide table below ``out_path`` up to date with the archive.
+
+    Dates that were built from the files now in the archive are skipped; new, changed and
+    failed ones, and those in ``redo``, are built in one job that replaces exactly their
+    partitions. Returns the latest attempt at each issue date of the archive, with the
+    reason if it failed; read the table with ``read_backfill``.
     """
     runs_path = f"{out_path}/_runs"
-    table_path = f"{out_path}/table"
-    ok_dates = set()
-    if path_exists(spark, runs_path):  # else it is the first run
-        ok_dates = {r["issue_date"] for r in collect_bounded(finished_dates(spark, out_path), 10_000_000, "finished dates")}
-    ok_dates -= set(redo)
-
-    report = _date_report(files, catalog, grid, horizon, root)
-    pending = [
-        (r["issue_date"], list(r["missing"]))
-        for r in collect_bounded(report, 10_000_000, "issue dates")
-        if r["issue_date"] not in ok_dates
-    ]
-    pending.sort()
-    if dates_per_job is None:
-        # A run of 230 files is about 18 splits of 128 MB on full-size grids.
-        dates_per_job = max(16, math.ceil(spark.sparkContext.defaultParallelism / 16))
-    rows_missing = [(d, "missing element(s): " + ", ".join(m)) for d, m in pending if m]
-    complete = [d for d, m in pending if not m]
-    _record(spark, runs_path, [(d, "failed", why) for d, why in rows_missing])
-
-    for i in range(0, len(complete), dates_per_job):
-        batch = complete[i : i + dates_per_job]
-        bad = _build_batch(spark, files, catalog, boxes, batch, table_path, grid, horizon, root)
-        _record(
-            spark,
-            runs_path,
-            [(d, "failed", bad[d]) if d in bad else (d, "ok", None) for d in batch],
-        )
-    return spark.read.schema(RUNS_SCHEMA).parquet(runs_path) if (pending or ok_dates) else \
-        spark.createDataFrame([], RUNS_SCHEMA)
-
-
-def finished_dates(spark: SparkSession, out_path: str) -> DataFrame:
-    """``issue_date`` of every date whose latest attempt succeeded."""
+    report = written(run_report(files, catalog, horizon, root), "run-report")
+    pending = report
+    if path_exists(spark, runs_path):
+        done = latest_attempts(spark, out_path).filter(F.col("status") == "ok")
+        if redo:
+            done = done.filter(~F.col("issue_date").isin(list(redo)))
+        pending = written(report.join(done, ["issue_date", "listing"], "left_anti"), "pending-runs")
+    if not pending.isEmpty():
+        rows, runs = build_runs(files, catalog, boxes, pending, grid, horizon, root)
+        write_wide(rows, f"{out_path}/table")
+        runs.withColumn("finished_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(runs_path)
+    elif not path_exists(spark, runs_path):
+        return spark.createDataFrame([], RUNS_SCHEMA)
+    return latest_attempts(spark, out_path).join(report.select("issue_date"), "issue_date", "left_semi")
+
+
+def latest_attempts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The latest attempt at each issue date of a backfill."""
     runs = spark.read.schema(RUNS_SCHEMA).parquet(f"{out_path}/_runs")
-    return (runs.groupBy("issue_date").agg(F.max_by("status", "finished_at").alias("status"))
-            .filter("status = 'ok'").select("issue_date"))
-
-
-def read_backfill(spark: SparkSession, out_path: str) -> DataFrame:
-    """The wide rows of a backfill; a date whose latest attempt failed has none."""
-    return read_wide(spark, f"{out_path}/table").join(finished_dates(spark, out_path), "issue_date", "left_semi").select(*WIDE_COLUMNS)
-
-
-def _record(spark: SparkSession, runs_path: str, rows: list) -> None:
-    if not rows:
-        return
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    df = spark.createDataFrame([(d, s, r, now) for d, s, r in rows], RUNS_SCHEMA)
-    df.coalesce(1).write.mode("append").parquet(runs_path)
-
-
-def stage_dates(files, catalog, boxes, dates, grid=DEFAULT_GRID, horizon=HORIZON_DAYS,
-                root=ARCHIVE_ROOT) -> tuple[DataFrame, dict]:
-    """Parse the given issue dates into checkpointed wide rows; returns (rows, {bad date: reason}).
-
-    A malformed file (wrong token count, or a token that is neither a number nor NaN)
-    explodes to one sentinel row (``iy = -1``) that travels through the same crop and
-    aggregation, so file validity costs no second pass over the content. The aggregated
-    rows are checkpointed to the shared folder before they are split into good rows and
-    the report, so the parse runs once.
-    """
-    run = _stamp_filter(files, dates)
-    counted = counted_files(run.select("path", "content"), catalog, horizon, root)
-    counted = counted.filter(F.col("issue_date").isin(list(dates)))
-    toks = with_tokens(spread(counted.select(*_FILE_COLS, "content"), "path"), grid, on_bad="keep")
-    ok = (F.col("n_tokens") == grid.n_cells) & ~F.exists("tokens", is_bad_token)
-    lo, hi = box_row_range(boxes, grid)
-    sliced = F.slice("tokens", lo * grid.nlon + 1, max(hi - lo + 1, 0) * grid.nlon)
-    arr = F.when(F.col("_ok"), sliced).otherwise(F.array(F.lit(None).cast("string")))
-    exploded = toks.withColumn("_ok", ok).select(
-        *_FILE_COLS, "_ok", F.posexplode_outer(arr).alias("_k", "_tok")
-    )
-    k = F.col("_k") + F.lit(lo * grid.nlon)
-    cells = exploded.select(
-        *_FILE_COLS,
-        F.when(F.col("_ok"), (k / grid.nlon).cast("int")).otherwise(F.lit(-1)).alias("iy"),
-        F.when(F.col("_ok"), (k % grid.nlon).cast("int")).otherwise(F.lit(-1)).alias("ix"),
-        token_value(F.col("_tok")).alias("value"),
-    )
-    cropped = crop_to_regions(with_coordinates(cells, grid), boxes, keep=F.col("iy") < 0)
-    wide = pivot_measures(cropped, MEASURES, CELL_KEY, name_col="column_name")
-    staged = checkpointed(with_coordinates(wide, grid).select(*WIDE_COLUMNS))
-    bad_rows = collect_bounded(
-        staged.filter(F.col("iy") < 0).select("issue_date").distinct(), 10_000_000, "bad dates"
-    )
-    bad = {r["issue_date"]: "malformed grid body" for r in bad_rows}
-    good = staged.filter(F.col("iy") >= 0)
-    if bad:
-        good = good.filter(~F.col("issue_date").isin(list(bad)))
-    return good, bad
+    latest = runs.groupBy("issue_date").agg(F.max_by(F.struct(*runs.columns), "finished_at").alias("run"))
+    return latest.select("run.*")
 
 
-def forecast_rows(files, catalog, boxes, grid=DEFAULT_GRID, horizon=HORIZON_DAYS,
-                  root=ARCHIVE_ROOT) -> tuple[DataFrame, dict]:
-    """Wide rows of every complete, well-formed issue date, without writing a table.
+def read_backfill(spark: SparkSession, out_path: str, runs: DataFrame | None = None) -> DataFrame:
+    """The wide rows of a backfill; a date whose latest attempt failed has none.
 
-    Returns (rows, {failed date: reason}); dates lacking an element or holding a
-    malformed body contribute no rows.
+    ``runs``, a result of ``forecast_backfill``, limits the rows to the dates it lists.
     """
-    report = collect_bounded(_date_report(files, catalog, grid, horizon, root), 10_000_000, "issue dates")
-    failed = {r["issue_date"]: "missing element(s): " + ", ".join(r["missing"]) for r in report if r["missing"]}
-    complete = sorted(r["issue_date"] for r in report if not r["missing"])
-    if not complete:
-        return files.sparkSession.createDataFrame([], WIDE_SCHEMA), failed
-    rows, bad = stage_dates(files, catalog, boxes, complete, grid, horizon, root)
-    failed.update(bad)
-    return rows, failed
-
-
-def _build_batch(spark, files, catalog, boxes, dates, table_path, grid, horizon, root) -> dict:
-    """Parse one batch of issue dates and write the good ones; returns {date: reason} of bad ones."""
-    good, bad = stage_dates(files, catalog, boxes, dates, grid, horizon, root)
-    write_wide(good, table_path)
-    return bad
+    runs = latest_attempts(spark, out_path) if runs is None else runs
+    sound = runs.filter(F.col("status") == "ok").select("issue_date")
+    if not path_exists(spark, f"{out_path}/table"):
+        return spark.createDataFrame([], WIDE_SCHEMA)
+    return read_wide(spark, f"{out_path}/table").join(sound, "issue_date", "left_semi").select(*WIDE_COLUMNS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -70,6 +71,26 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def store_path(spark: SparkSession, name: str, tables: str) -> str:
+    """The lasting folder of a product or model built from the tables at ``tables``.
+
+    It lies in the session's warehouse, so later sessions find what earlier ones stored.
+    """
+    key = hashlib.sha256(tables.rstrip("/").encode()).hexdigest()[:12]
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/gridrisk/{name}-{key}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared work folder and read it back.
+
+    Cuts the lineage as a checkpoint does; in addition Spark then knows the table's true
+    size, so joins with small tables are broadcast and those with large ones are not.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
 

@@ -12,14 +12,16 @@ table with the same columns), so files parse in parallel and only cells leave a
 
 from __future__ import annotations
 
-import re
+import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrisk.config import DEFAULT_GRID, HORIZON_DAYS, GridSpec
 from gridrisk.functions.temporal import parse_date_strict, valid_day
-from gridrisk.session import bounded, spread
+from gridrisk.session import bounded, collect_bounded, spread
 
 ARCHIVE_ROOT = "/archive/"
 # Every layout ends in the issue stamp, the fixed issue hour 08, a dot and a 3-digit lead.
@@ -150,77 +152,52 @@ def body_tokens(content: Column) -> Column:
     )
 
 
-def token_value(token: Column) -> Column:
-    """A body token as a double; ``NaN`` (missing) becomes NULL, other text NULL too."""
-    v = token.try_cast("double")
-    return F.when(~F.isnan(v), v)
+def with_values(counted: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+    """Parse each file's ``content`` once: adds ``n_tokens``, ``values`` and ``problem``.
 
+    ``values`` are the body tokens as doubles. ``problem`` is NULL for a well-formed body
+    and otherwise says what is wrong: a body of the wrong size, or a token that is neither
+    a number nor ``NaN``.
+    """
+    parsed = counted.withColumn("values", F.transform(body_tokens(F.col("content")), lambda t: t.try_cast("double")))
+    problem = F.when(
+        F.size("values") != grid.n_cells,
+        F.concat(F.size("values").cast("string"), F.lit(f" body tokens, expected {grid.n_cells}")),
+    ).when(F.exists("values", lambda v: v.isNull()), "a token that is no number")
+    named = F.concat(F.lit("malformed grid file "), F.col("path"), F.lit(": "), problem)
+    return parsed.withColumns({"n_tokens": F.size("values"), "problem": named}).drop("content")
 
-def is_bad_token(token: Column) -> Column:
-    """True when a token is neither a number nor ``NaN``."""
-    return token.try_cast("double").isNull()
 
+def fail_on_problem(parsed: DataFrame) -> DataFrame:
+    """Rows of ``with_values``; a malformed file fails the job, naming it."""
+    values = F.when(F.col("problem").isNull(), F.col("values")).otherwise(F.raise_error(F.col("problem")))
+    return parsed.withColumn("values", values).drop("problem", "n_tokens")
 
-def with_tokens(counted: DataFrame, grid: GridSpec = DEFAULT_GRID, on_bad: str = "fail") -> DataFrame:
-    """Add ``tokens`` and ``n_tokens``; a body of the wrong size fails the job naming the file.
 
-    ``on_bad='fail'`` raises inside the task; ``'keep'`` leaves the check to the caller.
-    """
-    toks = body_tokens(F.col("content"))
-    df = counted.withColumn("tokens", toks).withColumn("n_tokens", F.size("tokens"))
-    if on_bad == "fail":
-        df = df.withColumn(
-            "tokens",
-            F.when(F.col("n_tokens") == grid.n_cells, F.col("tokens")).otherwise(
-                F.raise_error(
-                    F.concat(
-                        F.lit("malformed grid file "), F.col("path"), F.lit(": "),
-                        F.col("n_tokens").cast("string"),
-                        F.lit(f" body tokens, expected {grid.n_cells}"),
-                    )
-                )
-            ),
-        )
-    return df
-
-
-def explode_cells(
-    df: DataFrame,
-    grid: GridSpec = DEFAULT_GRID,
-    rows: tuple[int, int] | None = None,
-    check_tokens: bool = True,
-) -> DataFrame:
-    """One row per body token: ``iy``, ``ix`` and ``value`` (NULL for NaN).
+def explode_cells(parsed: DataFrame, grid: GridSpec = DEFAULT_GRID,
+                  rows: tuple[int, int] | None = None) -> DataFrame:
+    """One row per grid value: ``iy``, ``ix`` and ``value`` (NULL for NaN).
 
-    ``rows=(iy_lo, iy_hi)`` explodes only those grid rows (a slice of the token array),
-    so a regional crop never generates the cells it would drop.
-    ``check_tokens`` fails the job, naming the file, on a token that is neither a number
-    nor ``NaN``.
+    ``rows=(iy_lo, iy_hi)`` explodes only those grid rows (a slice of the array), so a
+    regional crop never generates the cells it would drop. A row with a ``problem`` gives
+    one row with ``iy = ix = -1`` and no value, so that the report needs no second parse.
     """
-    if rows is None:
-        arr, offset = F.col("tokens"), 0
-    else:
-        lo, hi = max(rows[0], 0), min(rows[1], grid.nlat - 1)
-        offset = lo * grid.nlon
-        arr = F.slice("tokens", offset + 1, max(hi - lo + 1, 0) * grid.nlon)
-    keep = [c for c in df.columns if c not in ("tokens", "content")]
-    out = df.select(*keep, F.posexplode_outer(arr).alias("_k", "_tok"))
+    lo, hi = (0, grid.nlat - 1) if rows is None else (max(rows[0], 0), min(rows[1], grid.nlat - 1))
+    values, offset = F.col("values"), lo * grid.nlon
+    if rows is not None:
+        values = F.slice("values", offset + 1, max(hi - lo + 1, 0) * grid.nlon)
+    sound = F.col("problem").isNull() if "problem" in parsed.columns else F.lit(True)
+    if "problem" in parsed.columns:
+        values = F.when(sound, values).otherwise(F.array(F.lit(None).cast("double")))
+    keep = [c for c in parsed.columns if c != "values"]
+    # The outer form: Spark would move the emptiness test of the inner one ahead of file selection.
+    out = parsed.select(*keep, F.posexplode_outer(values).alias("_k", "_value"))
     k = F.col("_k") + F.lit(offset)
-    value = token_value(F.col("_tok"))
-    if check_tokens:
-        value = F.when(~is_bad_token(F.col("_tok")), value).otherwise(
-            F.raise_error(
-                F.concat(F.lit("malformed grid file "), F.col("path"),
-                         F.lit(": bad token '"), F.col("_tok"), F.lit("'"))
-            )
-        )
-    return out.withColumns(
-        {
-            "iy": (k / grid.nlon).cast("int"),
-            "ix": (k % grid.nlon).cast("int"),
-            "value": value,
-        }
-    ).drop("_k", "_tok")
+    return out.withColumns({
+        "iy": F.when(sound, (k / grid.nlon).cast("int")).otherwise(-1),
+        "ix": F.when(sound, (k % grid.nlon).cast("int")).otherwise(-1),
+        "value": F.when(~F.isnan("_value"), F.col("_value")),
+    }).drop("_k", "_value")
 
 
 def file_status(files: DataFrame, catalog: DataFrame, grid: GridSpec = DEFAULT_GRID,
@@ -231,24 +208,25 @@ def file_status(files: DataFrame, catalog: DataFrame, grid: GridSpec = DEFAULT_G
     nor ``NaN``. ``tokens`` is the body token count, NULL for unmatched files.
     """
     m = spread(match_files(files.select("path", "content"), catalog, horizon, root), "path")
-    t = F.when(F.col("counted"), body_tokens(F.col("content")))
-    checked = m.select("path", "counted", t.alias("t")).select(
-        "path",
-        "counted",
-        F.size("t").alias("n"),
-        F.exists("t", lambda x: is_bad_token(x)).alias("has_bad"),
-    )
+    parsed = with_values(m.withColumn("content", F.when(F.col("counted"), F.col("content"))), grid)
     status = (
         F.when(~F.col("counted"), "unmatched")
-        .when((F.col("n") != grid.n_cells) | F.col("has_bad"), "bad_count")
+        .when(F.col("problem").isNotNull(), "bad_count")
         .otherwise("ok")
     )
-    tokens = F.when(F.col("counted"), F.col("n").cast("int"))
-    return checked.select("path", status.alias("status"), tokens.alias("tokens"))
+    return parsed.select("path", status.alias("status"), F.when(F.col("counted"), F.col("n_tokens")).alias("tokens"))
 
 
-def template_regex(template: str, element: str, root: str = ARCHIVE_ROOT) -> str:
-    """Regular expression of one element's file layout (for documentation and tests)."""
-    body = re.escape(template.replace("{el}", element))
-    body = body.replace(re.escape("{yyyyMMdd}"), "([0-9]{8})").replace(re.escape("{LLL}"), "([0-9]{3})")
-    return "^" + re.escape(root) + body + "$"
+def within_dates(files: DataFrame, catalog: DataFrame, first: dt.date, last: dt.date,
+                 root: str = ARCHIVE_ROOT) -> DataFrame:
+    """Files whose path can belong to an issue date from ``first`` to ``last``.
+
+    One path range per catalogue element, whatever the number of dates. The ranges reach
+    the scan, where file statistics let it skip the contents of other dates; exact
+    matching is left to ``match_files``.
+    """
+    prefixes = collect_bounded(catalog_prefixes(catalog, root).select("prefix").distinct(), 10_000, "element catalogue")
+    path = F.col("path")
+    ranges = [(path >= f"{r.prefix}{first:%Y%m%d}") & (path < f"{r.prefix}{last + dt.timedelta(days=1):%Y%m%d}")
+              for r in sorted(prefixes)]
+    return files.filter(reduce(or_, ranges, F.lit(False)))

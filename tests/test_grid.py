@@ -115,7 +115,7 @@ def test_backfill_resumes_and_reports(spark, odd):
     failed = {r["issue_date"]: r["reason"] for r in first if r["status"] == "failed"}
     assert ok
     assert all(reason for reason in failed.values())
-    table = fc.read_wide(spark, f"{out}/table")
+    table = fc.read_backfill(spark, out)
     assert {r[0] for r in table.select("issue_date").distinct().collect()} == ok
     rows, _ = fc.forecast_rows(files, cat, boxes)
     assert_same_rows(spark_rows(table), spark_rows(rows))
@@ -196,3 +196,30 @@ def test_failed_redo_leaves_no_rows(spark, odd, tmp_path):
     assert rows > 0 and fc.read_backfill(spark, out).filter(fc.F.col("issue_date") == day).count() == 0
     fc.forecast_backfill(spark, files, cat, boxes, out)
     assert fc.read_backfill(spark, out).filter(fc.F.col("issue_date") == day).count() == rows
+
+
+def test_malformed_file_fails_only_its_date(spark, small, tmp_path):
+    files, cat, boxes = jobs._grid_inputs(spark, small)
+    rows, runs = fc.forecast_rows(files, cat, boxes)
+    day = runs.filter("status = 'ok'").agg(F.max("issue_date")).first()[0]
+    # One file of that date is cut short for the test.
+    broken = F.col("path").contains(f"ffdi/{day:%Y%m%d}08.024")
+    cut = files.withColumn("content", F.when(broken, F.substring("content", 1, 2000)).otherwise(F.col("content")))
+    left, after = fc.forecast_rows(cut, cat, boxes)
+    bad = after.filter(F.col("issue_date") == day).first()
+    assert bad["status"] == "failed" and f"ffdi/{day:%Y%m%d}08.024" in bad["reason"]
+    assert_same_rows(spark_rows(left), spark_rows(rows.filter(F.col("issue_date") != day)))
+
+
+def test_backfill_rebuilds_dates_whose_files_changed(spark, small, tmp_path):
+    files, cat, boxes = jobs._grid_inputs(spark, small)
+    out = str(tmp_path / "backfill")
+    day = fc.forecast_backfill(spark, files, cat, boxes, out).filter("status = 'ok'").agg(F.max("issue_date")).first()[0]
+    # A made-up later delivery of one date.
+    again = F.col("path").contains(f"{day:%Y%m%d}08.")
+    later = files.withColumn("modification_time", F.when(again, F.col("modification_time") + F.expr("INTERVAL 9 DAYS"))
+                             .otherwise(F.col("modification_time")))
+    fc.forecast_backfill(spark, later, cat, boxes, out)
+    tries = spark.read.parquet(f"{out}/_runs").groupBy("issue_date").count().filter("count > 1").collect()
+    assert day in [r["issue_date"] for r in tries]
+    assert_same_rows(spark_rows(fc.read_backfill(spark, out)), spark_rows(fc.forecast_rows(files, cat, boxes)[0]))

@@ -1,9 +1,11 @@
 """Physical plans: no Python in the grid pipeline, few shuffles, pruned and filtered scans."""
 
+import datetime as dt
 import re
 
 from gridrisk import jobs
 from gridrisk.plans import forecast as fc
+from gridrisk.sources.grid_archive import within_dates
 
 
 def _plan(df) -> str:
@@ -32,6 +34,6 @@ def test_grid_scan_reads_only_path_and_content(spark, small):
 
 def test_run_filter_reaches_the_scan(spark, small):
     files, cat, boxes = jobs._grid_inputs(spark, small)
-    wide = fc.forecast_table(files, cat, boxes)
-    plan = _plan(wide)
-    assert "PushedFilters: [IsNotNull(path), StringContains(path," in plan
+    for last in (dt.date(2023, 9, 1), dt.date(2033, 9, 1)):
+        plan = _plan(within_dates(files, cat, dt.date(2023, 9, 1), last))
+        assert "PushedFilters: [Or(" in plan and "GreaterThanOrEqual(path,/archive/" in plan

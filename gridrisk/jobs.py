@@ -11,23 +11,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from gridrisk.config import CLAMPED_LEGACY, EXTRA_MEASURES, MEASURES, SAMPLE_COLUMNS, STATION_FIELDS
+from gridrisk.config import MEASURES, SAMPLE_COLUMNS, STATION_FIELDS
 from gridrisk.functions.temporal import calendar_parts as calendar_cols
 from gridrisk.functions.temporal import epoch_seconds, parse_date_strict
-from gridrisk.operators import cleaning, features, kriging, sampling, smote, spatial, stats
+from gridrisk.operators import cleaning, features, kriging, sampling, smote, spatial, stats, verification
 from gridrisk.operators.raster import cells_to_raster as pivot_raster
 from gridrisk.operators.align import pivot_measures
 from gridrisk.operators.grid import with_coordinates
 from gridrisk.plans import forecast as fc
+from gridrisk.plans import legacy
 from gridrisk.plans import training as tr
-from gridrisk.session import checkpointed, collect_bounded, read_table, store_path, work_path
+from gridrisk.session import checkpointed, collect_bounded, read_table, store_path, work_path, written
 from gridrisk.sources import grid_archive as ga
 from gridrisk.sources import points as pts
 from gridrisk.sources import products
 from gridrisk.sources import rasters as rs
 from gridrisk.sources import stations as st
+from gridrisk.streaming import ingest
 
 CELL_OUT = ["element", "issue_date", "lead_hours", "iy", "ix"]
 
@@ -485,14 +486,7 @@ def train_test_split(spark: SparkSession, tables: str, seed: int = 42) -> DataFr
 
 def training_features_legacy(spark: SparkSession, tables: str) -> DataFrame:
     """Legacy feature table: clamp (with snow depth), drop gaps, one-hot province, products, holdout."""
-    s = _samples(spark, tables)
-    s = cleaning.clamp_negative(s, CLAMPED_LEGACY)
-    s = cleaning.drop_incomplete(s)
-    s = cleaning.calendar_holdout(s)
-    s = features.one_hot(s, "area")
-    measures = MEASURES + EXTRA_MEASURES
-    s = s.drop("row_index").withColumn("date", epoch_seconds(F.col("date")))
-    return features.pairwise_interactions(s, measures)
+    return legacy.feature_table(_samples(spark, tables))
 
 
 def default_columns(spark: SparkSession, tables: str) -> DataFrame:
@@ -537,8 +531,11 @@ def smote_oversample_approx(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def models_for(spark: SparkSession, tables: str, config: tr.TrainConfig = tr.TrainConfig()) -> str:
-    """Folder of the regional bundles trained from ``tables``; trains them if absent."""
-    root = tr.bundle_root(spark, shared_dir(spark), tables, config)
+    """Folder of the regional models of these training rows and settings; trains them if absent.
+
+    They are kept in the session's warehouse, so later sessions only load them.
+    """
+    root = tr.bundle_root(_samples(spark, tables), store_path(spark, "models", tables), config)
     tr.ensure_models(spark, _samples(spark, tables), root, config)
     return root
 
@@ -546,7 +543,7 @@ def models_for(spark: SparkSession, tables: str, config: tr.TrainConfig = tr.Tra
 def regional_training(spark: SparkSession, tables: str) -> DataFrame:
     """Train, evaluate and save one classifier per region; metrics per region and split."""
     config = tr.TrainConfig()
-    root = tr.bundle_root(spark, shared_dir(spark), tables, config)
+    root = tr.bundle_root(_samples(spark, tables), store_path(spark, "models", tables), config)
     return tr.train_regional_models(_samples(spark, tables), root, config)
 
 
@@ -555,15 +552,6 @@ def boosted_train(spark: SparkSession, tables: str) -> DataFrame:
     return tr.fit_weighted(tr.training_features(_samples(spark, tables)))
 
 
-def grid_search_cv(spark: SparkSession, tables: str, grid: dict | None = None) -> DataFrame:
-    """Mean 5-fold class-1 F1 of every parameter combination per region, best marked."""
-    feats = checkpointed(tr.training_features(_samples(spark, tables)))
-    columns = features.model_columns()
-    scaler = checkpointed(features.fit_standard_scale(feats, columns, by=["region"]))
-    scaled = checkpointed(features.apply_standard_scale(feats, scaler, columns, by=["region"]))
-    return tr.grid_search(scaled, columns, grid or tr.SEARCH_GRID)
-
-
 def early_stopping_curve(spark: SparkSession, tables: str) -> DataFrame:
     """Train and validation AUC per boosting round per region, up to 50 rounds past the best."""
     columns = features.model_columns()
@@ -584,15 +572,50 @@ def batch_score(spark: SparkSession, tables: str) -> DataFrame:
     return scored.select("region", "issue_date", "time", "iy", "ix", "fire")
 
 
-def risk_forecast(spark: SparkSession, tables: str) -> DataFrame:
-    """Score the latest forecast run with the saved models; publish CSV and fire rasters."""
+def risk_forecast(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Score the latest forecast run with the saved models; publish CSV and fire rasters.
+
+    Only the partitions of that run are replaced below ``out``.
+    """
     root = models_for(spark, tables)
     files, cat, boxes = _grid_inputs(spark, tables)
-    wide = checkpointed(fc.forecast_table(files, cat, boxes))
-    scored = checkpointed(tr.score_forecast(spark, root, wide))
-    out = work_path(spark, "risk_forecast")
+    day = fc.complete_run(files, cat)
+    scored = written(tr.score_forecast(spark, root, written(fc.forecast_table(files, cat, boxes, day), "run")), "scores")
+    out = out or store_path(spark, "risk_forecast", tables)
     products.write_forecast_csv(scored, f"{out}/csv")
     products.write_rasters(scored, "fire", f"{out}/rasters")
-    schema = T.StructType(fc.WIDE_SCHEMA.fields + [T.StructField("fire", T.IntegerType())])
-    back = products.read_forecast_csv(spark, f"{out}/csv", schema)
-    return back.select(*fc.WIDE_COLUMNS, "fire")
+    back = products.read_forecast_csv(spark, f"{out}/csv", scored.schema)
+    return back.filter(F.col("issue_date") == F.lit(day)).select(*scored.columns)
+
+
+def legacy_risk_scoring(spark: SparkSession, tables: str, out: str | None = None, year: int = 2017) -> DataFrame:
+    """The held-out year's samples with the 0/1 prediction of the earlier models, also as CSV.
+
+    The CSV lies below ``out`` in one folder per region and day of the run.
+    """
+    samples = _samples(spark, tables)
+    root = legacy.models_path(samples, store_path(spark, "legacy_models", tables))
+    if not legacy.is_trained(spark, root):
+        legacy.train(samples, root)
+    scored = written(legacy.score(samples.filter(F.col("year") == year), root), "legacy-scores")
+    products.write_run_csv(scored, out or store_path(spark, "legacy_risk", tables))
+    return scored
+
+
+# ----------------------------------------------------------------- verification
+
+
+def fire_report_forecasts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every reported fire with the forecast of its cell and day from each run that covers it."""
+    return verification.report_forecasts(read_table(spark, tables, "fire_reports"), backfill_rows(spark, tables))
+
+
+def fire_forecast_verification(spark: SparkSession, tables: str) -> DataFrame:
+    """Hits, misses and false alarms of the 0/1 fire forecasts, per region and forecast day."""
+    return verification.fire_scores(batch_score(spark, tables), read_table(spark, tables, "fire_reports"))
+
+
+def weather_forecast_verification(spark: SparkSession, tables: str) -> DataFrame:
+    """Forecast errors against station measurements, per region, forecast day and measure."""
+    stations = ingest.latest_per_station_day(ingest.station_batch_rows(read_table(spark, tables, "station_days")))
+    return verification.weather_errors(stations, backfill_rows(spark, tables))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,14 +38,19 @@ def _text_columns(schema: T.StructType) -> list[str]:
     return [f.name for f in schema if isinstance(f.dataType, T.StringType)]
 
 
-def write_text_csv(rows: DataFrame, path: str) -> None:
+def write_text_csv(rows: DataFrame, path: str, parts: Sequence[str] = ()) -> None:
     """Write a header CSV folder that ``read_text_csv`` reads back unchanged.
 
     A text that starts with a backslash gets another one, so that none looks like NULL.
+    With ``parts``, the folder is partitioned by these columns and only the partitions
+    of ``rows`` are replaced.
     """
     marked = {c: F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), F.col(c))).otherwise(F.col(c))
-              for c in _text_columns(rows.schema)}
-    rows.withColumns(marked).write.mode("overwrite").options(**CSV_OPTIONS, emptyValue='""').csv(path)
+              for c in _text_columns(rows.schema) if c not in parts}
+    writer = rows.withColumns(marked).write.mode("overwrite").options(**CSV_OPTIONS, emptyValue='""')
+    if parts:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
+    writer.csv(path)
 
 
 def read_text_csv(spark: SparkSession, path: str, schema: T.StructType = FIRE_POINT_SCHEMA) -> DataFrame:

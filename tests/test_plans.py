@@ -34,6 +34,7 @@ def test_grid_scan_reads_only_path_and_content(spark, small):
 
 def test_run_filter_reaches_the_scan(spark, small):
     files, cat, boxes = jobs._grid_inputs(spark, small)
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
     for last in (dt.date(2023, 9, 1), dt.date(2033, 9, 1)):
         plan = _plan(within_dates(files, cat, dt.date(2023, 9, 1), last))
         assert "PushedFilters: [Or(" in plan and "GreaterThanOrEqual(path,/archive/" in plan

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,13 +25,25 @@ TOKEN = re.compile(
     re.I | re.S)
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form "
-    "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead "
+    "button h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead "
     "tr ul".split())
+# Elements whose start ends an open one of these, whose end tags are optional.
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+ENDS |= dict.fromkeys(("tbody", "thead", "tfoot"), {"td", "th", "tr", "tbody", "thead", "tfoot"})
 # Elements that hold no article text, and those that hold the article.
-OUTSIDE = frozenset("nav footer aside form menu dialog button head".split())
+OUTSIDE = frozenset("nav footer aside menu dialog button".split())
 INSIDE = frozenset("article main".split())
+SECTIONS = OUTSIDE | INSIDE
 # Words in class, id and role attributes that mark parts around the article.
 OUTSIDE_NAMES = re.compile(
+    r"(?:^|[_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|menu|"
+    r"nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|share|sharing|sidebar|social|"
+    r"sponsored|subscribe|toolbar|widget)(?:$|[_-])", re.I)
+# Names that tell how a page or article is laid out, not what the element is.
+LAYOUT_NAMES = re.compile(r"^(?:has|no|with|without)[_-]|comments?[_-](?:open|closed)$|content[_-]sidebar|sidebar[_-]content", re.I)
+# Readers' texts, which can be longer than the article.
+TALK_NAMES = re.compile(r"(?:^|[_-])(?:comments?|replies)(?:$|[_-])", re.I)
+NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|menu|"
     r"nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|share|sharing|sidebar|social|"
     r"sponsored|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
@@ -44,10 +58,74 @@ STOP_WORDS = frozenset(
 SHORT = 70             # characters; shorter blocks are open
 LONG = 200             # characters; from here a fair share of stop words is enough
 MAX_LINKS = 0.5        # share of characters inside links
+CLEARLY = 3            # so many times the text elsewhere shows that a marked element wraps the article
 FEW_STOPS, MANY_STOPS = 0.15, 0.3
 
 
-def blocks(page: str) -> Iterator[tuple[str, float, str, int]]:
+@dataclass
+class Part:
+    """A stretch of the page with the same innermost article or surroundings."""
+
+    parent: Part | None = None
+    outside: bool = False                 # surely no article text
+    doubtful: bool = False                # a form, or marked by its names: surroundings unless it wraps the article
+    names: frozenset[str] = frozenset()   # the marking names
+    inside: str = ""                      # the article or main element around it
+    talk: bool = False
+    holds_article: bool = False           # an article or main element begins in it
+    prose: float = 0.0                    # characters outside links
+    place: str = ""
+
+    def opened(self, tag: str, attrs: str) -> Part:
+        """The part inside a new element: this one unless the element changes the place."""
+        if self.outside or tag in ("html", "head", "body"):
+            return self
+        if tag in OUTSIDE or tag == "header" and not self.inside:
+            return Part(self, outside=True)
+        names = frozenset(n for found in NAMES.findall(attrs) for n in "".join(found).lower().split()
+                          if OUTSIDE_NAMES.search(n) and not LAYOUT_NAMES.search(n))
+        if tag in INSIDE:
+            around = self
+            while around is not None and not around.holds_article:
+                around.holds_article, around = True, around.parent
+        inside = "main" if "main" in (tag, self.inside) else tag if tag in INSIDE else self.inside
+        if names or tag == "form":
+            return Part(self, doubtful=True, names=names, inside=inside, talk=self.talk or any(map(TALK_NAMES.search, names)))
+        return self if inside == self.inside else Part(self, inside=inside, talk=self.talk)
+
+
+def place_parts(parts: list[Part]) -> None:
+    """Set every part's place; ``parts`` has each part after its parent.
+
+    Forms and elements with marking names are surroundings, unless they hold the article.
+    The names of those that do mark nothing on this page.
+    """
+    def place(wrappers: set[int], names: frozenset[str]):
+        for p in parts:
+            harmless = id(p) in wrappers or (p.names <= names if p.names else p.holds_article)
+            out = p.outside or p.doubtful and not harmless or p.parent is not None and p.parent.place == "out"
+            p.place = "out" if out else "in" if p.inside else ""
+
+    def rank(p: Part) -> tuple[bool, int, float]:
+        # A marked article element that is short beside the open text is a teaser.
+        teaser = p.place == "out" and p.prose * CLEARLY < open_text
+        level = 2 if p.inside == "main" else int(p.inside == "article" and not teaser)
+        return not p.talk and (level > 0 or p.prose >= SHORT), level, p.prose * (1 if p.place == "out" else CLEARLY)
+
+    place(set(), frozenset())
+    open_text = max((p.prose for p in parts if p.place != "out"), default=0.0)
+    best = max((p for p in parts if not p.outside and p.prose), key=rank, default=None)
+    if best is None or best.place != "out":
+        return
+    wrappers, names = set(), frozenset()
+    while best is not None:
+        wrappers.add(id(best))
+        names |= best.names
+        best = best.parent
+    place(wrappers, names)
+
+
+def blocks(page: str) -> list[tuple[str, float, str, int]]:
     """``(text, link density, place, part)`` of every block in page order.
 
     The place is ``out`` (menus, footers, adverts and the like), ``in`` (article) or empty;
@@ -55,16 +133,27 @@ def blocks(page: str) -> Iterator[tuple[str, float, str, int]]:
     """
     texts: list[str] = []
     linked = in_link = 0
-    stack: list[tuple[str, str, int]] = []  # open elements that change the place
-    depth: dict[str, int] = {}              # open elements of the same names inside them
-    place, part, parts = "", 0, 0
+    parts = [Part()]
+    found: list[tuple[str, float, Part]] = []
+    stack: list[tuple[str, Part]] = [("", parts[0])]  # open block elements
+    at: dict[str, list[int]] = defaultdict(list)      # their places in the stack by name
+    sections = [0]                                    # those that only their own end tag or that of another section closes
 
     def finish():
         nonlocal texts, linked
         text = " ".join("".join(texts).split())
-        density = min(1.0, linked / len(text)) if text else 0.0
+        if text:
+            density, part = min(1.0, linked / len(text)), stack[-1][1]
+            found.append((text, density, part))
+            if density <= MAX_LINKS:
+                part.prose += len(text) * (1 - density)
         texts, linked = [], 0
-        return text, density
+
+    def close():
+        tag, _ = stack.pop()
+        at[tag].pop()
+        if sections[-1] == len(stack):
+            sections.pop()
 
     for token in TOKEN.finditer(page):
         text, tag = token["text"], token["tag"]
@@ -81,38 +170,36 @@ def blocks(page: str) -> Iterator[tuple[str, float, str, int]]:
             texts.append(" ")
         elif tag == "a":
             in_link = not token["close"]
-        if tag not in BLOCK_TAGS and tag != "button" and not (stack and stack[-1][0] == tag):
+        if tag not in BLOCK_TAGS:
             continue
-        done = finish()
-        if done[0]:
-            yield *done, place, part
-        in_link = 0 if tag != "a" else in_link
+        finish()
+        in_link = 0
         if token["close"]:
-            if any(name == tag for name, _, _ in stack):
-                if stack[-1][0] == tag and depth.get(len(stack), 0):
-                    depth[len(stack)] -= 1
-                elif tag in OUTSIDE | INSIDE or stack[-1][0] == tag:
-                    while stack.pop()[0] != tag:
-                        pass
-                    _, place, part = stack[-1] if stack else ("", "", 0)
+            if tag == "form" and stack[-1][0] == "p":
+                close()
+            start = at[tag][-1] if at[tag] else 0
+            # Elements that began inside a form outlast its end tag.
+            if start and (start == len(stack) - 1 or tag != "form" and (tag in SECTIONS or start > sections[-1])):
+                while len(stack) > start:
+                    close()
+            continue
+        if stack[-1][0] == "p":
+            close()
+        while stack[-1][0] in ENDS.get(tag, ()):
+            close()
+        if tag == "hr":
             continue
-        new = place
-        if place != "out" and tag not in ("body", "html"):
-            names = " ".join(a or b or c for a, b, c in NAMES.findall(token["attrs"]))
-            if tag in OUTSIDE or tag == "header" and place != "in" or names and OUTSIDE_NAMES.search(names):
-                new = "out"
-            elif tag in INSIDE:
-                new = "in"
-        if new != place:
-            parts += 1
-            stack.append((tag, new, parts))
-            depth[len(stack)] = 0
-            place, part = new, parts
-        elif stack and stack[-1][0] == tag:
-            depth[len(stack)] += 1
-    text, density = finish()
-    if text:
-        yield text, density, place, part
+        part = stack[-1][1].opened(tag, token["attrs"])
+        if part is not stack[-1][1]:
+            parts.append(part)
+        if tag in SECTIONS:
+            sections.append(len(stack))
+        at[tag].append(len(stack))
+        stack.append((tag, part))
+    finish()
+    place_parts(parts)
+    numbers = {id(p): i for i, p in enumerate(parts)}
+    return [(text, density, part.place, numbers[id(part)]) for text, density, part in found]
 
 
 def first_label(text: str, density: float, place: str) -> bool | None:
@@ -130,7 +217,7 @@ def first_label(text: str, density: float, place: str) -> bool | None:
 
 def main_text(page: str | None) -> str:
     """The main text's blocks joined by single spaces; empty for NULL or if there are none."""
-    found = list(blocks(page or ""))
+    found = blocks(page or "")
     first = [first_label(text, density, place) for text, density, place, _ in found]
     kept = []
     before: dict[int, tuple[int, bool]] = {}

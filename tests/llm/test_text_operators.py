@@ -189,6 +189,26 @@ def test_main_text(spark):
     assert [(r.page_id, r.text, r.n_chars) for r in found][:3] == [(1, want, len(want)), (2, "", 0), (3, "", 0)]
 
 
+def test_main_text_in_marked_wrappers():
+    text = " ".join("The cat sat on the mat and it was of use to them for the rest of that day. ".split() * 4)
+    side = f"<div class='sidebar'>{text[:150]}</div>"
+    talk = f"<div id='comments'><p>{text} {text}</p></div>"
+    for page in (
+        f"<body><form id=aspnetForm><div><article><p>{text}</article></div>{side}</form>",
+        f"<body><form id=aspnetForm><nav>Home</nav><div><p>{text}</p></div>{side}</form>",
+        f"<html><head><meta charset=utf-8><title>T</title><body><p>{text}</p>{side}",
+        f"<head><title>T</title><p>{text}</p>{side}",
+        f"<div class='has-sidebar'><main><p>{text}</p></main>{side}</div>",
+        f"<div class='content-sidebar-wrap'><div><p>{text}</p></div>{side}</div>{talk}",
+        f"<article class='post comments-open'><p>{text}</p></article>{talk}",
+        f"<div class='promo-page'><div class='text-widget'><p>{text}</p></div>{side}</div>{talk}",
+        f"<ul><li class='menu-item'>Home<li class='menu-item'>News</ul><p class=notice>Read this.<p>{text}</p>{side}",
+        f"<article>{text}</article><div class='related-posts'><article>{text[:150]}</article></div>",
+        f"<main><div><p>{text}</p></div>{talk}</main>",
+    ):
+        assert html_text.main_text(page) == text, page
+
+
 def test_toxicity_finds_held_out_texts(spark, empty):
     # "zurk" and "blarg" stand for insults; they are invented for the test.
     rng = random.Random(4)

@@ -62,7 +62,7 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of a document that states a licence, with the licence and the similarity."""
+    """Every licence notice or licence text in a document, with the licence and the similarity."""
     return license_scan.scan(read_table(spark, folder, "documents"))
 
 

@@ -1,13 +1,19 @@
-"""Licence notices found in texts by the Dice coefficient of word bigrams.
+"""Licence notices and full licence texts found by the Dice coefficient of word bigrams.
 
-Every line of a text is lower-cased, reduced to its words and compared with the templates
-whose number of bigrams allows the wanted similarity at all; the bounds select them by an
-equality join, so a line meets only the few templates it could match.
+A text is reduced to its lower-cased words, over line ends. A notice is the stretch of words
+most similar to a template, wherever it begins and ends: a line, a part of one, or many lines.
+Only texts with enough of a template's bigrams for the wanted similarity are searched for it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+import re
+from collections import Counter
+from itertools import groupby
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridrisk.llm.text import filled
@@ -26,52 +32,122 @@ NOTICES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+     "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
 ]
+# Full texts, one file per licence.
+TEXTS = [(file.stem, file.read_text("utf-8")) for file in sorted((Path(__file__).parent / "licenses").glob("*.txt"))]
 MIN_DICE = 0.8
+NEAR = 10  # word pairs; a notice has at least 0.4 common ones among so many at either end
 
 
-def bigrams(text: Column) -> Column:
+def template_pairs(text: str) -> list[str]:
     """Distinct pairs of neighbouring words (letters and digits, lower-cased)."""
-    tokens = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    return F.array_distinct(F.transform(
-        F.array(tokens),
-        lambda t: F.transform(F.slice(t, F.lit(1), F.greatest(F.size(t) - 1, F.lit(0))),
-                              lambda x, i: F.concat_ws(" ", x, F.get(t, i + 1))))[0])
+    words = re.findall(r"[^\W_]+", text.lower())
+    return list(dict.fromkeys(f"{a} {b}" for a, b in zip(words, words[1:])))
+
+
+def least_common(n: int, min_dice: float) -> int:
+    """How many of a template's ``n`` pairs a text must have to reach ``min_dice``."""
+    return max(1, math.ceil(n * min_dice / (2 - min_dice) - 1e-9))
+
+
+def needed_words(templates: list[list[str]], min_dice: float) -> list[str]:
+    """Words of which every text similar to a template has one.
+
+    The pairs without these words are too few to reach ``min_dice``.
+    """
+    chosen: set[str] = set()
+    for pairs in templates:
+        left = [p.split(" ") for p in pairs if chosen.isdisjoint(p.split(" "))]
+        while len(left) >= least_common(len(pairs), min_dice):
+            counts = Counter(w for p in left for w in set(p))
+            # Long words are rare in other texts.
+            word = max(counts, key=lambda w: (counts[w] * max(len(w) - 3, 0.1), w))
+            chosen.add(word)
+            left = [p for p in left if word not in p]
+    return sorted(chosen)
+
+
+def best_of_overlapping(found: Column, *order: str) -> Column:
+    """The stretches that no overlapping one surpasses in ``order``; then the first one counts."""
+    def key(m: Column) -> Column:
+        return F.struct(*[m[c] for c in order], -m["rank"], -m["start"], m["end"])
 
+    return F.filter(found, lambda m: ~F.exists(
+        found, lambda o: (o["start"] <= m["end"]) & (m["start"] <= o["end"]) & (key(o) > key(m))))
 
-def template_table(spark: SparkSession, notices: list[tuple[str, str]], min_dice: float) -> DataFrame:
-    """One row per template and line size at which ``min_dice`` can be reached."""
-    bound = min_dice / (2 - min_dice)
-    rows = spark.createDataFrame(notices, "license string, notice string").withColumn("template", bigrams(F.col("notice")))
-    size = F.size("template")
-    return rows.withColumn("size", F.explode(F.sequence(F.ceil(size * bound).cast("int"), F.floor(size / bound).cast("int"))))
+
+def stretches(pairs: Column, t: Column, min_dice: float) -> Column:
+    """The stretches of ``pairs`` similar to template ``t``."""
+    def common(start: Column, end: Column) -> Column:
+        return F.size(F.array_intersect(F.slice(pairs, start + 1, end - start + 1), t["pairs"]))
+
+    def ends(hits: Column, step: int) -> Column:
+        """Where a stretch can start (``step`` -1) or end (1), as place and number of the common pair."""
+        inner = F.least(t["least"], F.lit(math.ceil(NEAR * min_dice / 2))) - 1
+
+        def is_end(at: Column, k: Column) -> Column:
+            # With the next pair also common, a longer stretch is no less similar.
+            cut = F.coalesce(F.get(hits, k + step) != at + step, F.lit(True))
+            dense = F.coalesce(F.abs(F.get(hits, k - inner * step) - at) < NEAR, F.lit(False))
+            rest = common(at, F.size(pairs) - 1) if step < 0 else common(F.lit(0), at)
+            return F.when(cut & dense, rest >= t["least"]).otherwise(False)
+
+        return F.filter(F.transform(hits, lambda at, k: F.when(is_end(at, k), F.struct(at.alias("at"), k.alias("k")))),
+                        lambda e: e.isNotNull())
+
+    def scored(start: Column, end: Column) -> Column:
+        return F.transform(F.array(common(start, end)), lambda c: F.struct(
+            start.alias("start"), end.alias("end"), c.alias("common"),
+            (2 * c / (F.size(F.array_distinct(F.slice(pairs, start + 1, end - start + 1))) + F.size(t["pairs"]))).alias("dice"),
+            t["rank"].alias("rank"), t["license"].alias("license")))[0]
+
+    def windows(hits: Column) -> Column:
+        both = F.array(F.struct(ends(hits, -1).alias("starts"), ends(hits, 1).alias("ends")))
+        return F.transform(both, lambda e: F.flatten(F.transform(e["starts"], lambda i: F.transform(
+            F.filter(e["ends"], lambda j: j["k"] - i["k"] + 1 >= t["least"]), lambda j: scored(i["at"], j["at"])))))[0]
+
+    hits = F.filter(F.transform(pairs, lambda p, i: F.when(F.array_contains(t["pairs"], p), i)), lambda i: i.isNotNull())
+    similar = F.transform(F.array(hits), lambda h: F.filter(windows(h), lambda m: m["dice"] >= min_dice))
+    return F.transform(similar, lambda m: best_of_overlapping(m, "dice"))[0]
 
 
 def scan(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
-         notices: list[tuple[str, str]] = NOTICES, min_dice: float = MIN_DICE) -> DataFrame:
-    """One row per line that states a licence: id, ``line`` number from 0, best ``license``,
-    its ``dice`` and the line's ``notice``.
+         notices: list[tuple[str, str]] = NOTICES + TEXTS, min_dice: float = MIN_DICE) -> DataFrame:
+    """One row per notice or licence text: id, number of its first ``line`` from 0, best
+    ``license``, its ``dice`` and, as ``notice``, the lines it stands on.
 
-    Of equally similar templates the first by name and text wins. Texts without a notice,
-    empty and NULL ones give no row; repeated rows are reported each time.
+    Of overlapping stretches the one with most in common with its template counts, then the
+    more similar one, then the first template by name and text. Texts without a notice, empty
+    and NULL ones give no row; repeated rows are reported each time.
     """
-    lines = (
-        docs.select(id_col, F.posexplode(F.split(filled(F.col(text)), "\n")).alias("line", "notice"))
-        .withColumn("pairs", bigrams(F.col("notice")))
-    )
-    templates = template_table(docs.sparkSession, notices, min_dice).select(
-        "license", F.col("notice").alias("model"), "template", "size")
-    # Bounded by the given list of notices.
-    by_size = F.broadcast(templates.groupBy("size").agg(
-        F.sort_array(F.collect_list(F.struct("license", "model", "template"))).alias("templates")))
-    scored = F.transform("templates", lambda t: F.struct(
-        (2 * F.size(F.array_intersect("pairs", t["template"])) / (F.size("pairs") + F.size(t["template"]))).alias("dice"),
-        t["license"].alias("license")))
-    best = F.reduce(scored, F.struct(F.lit(0.0).alias("dice"), F.lit(None).cast("string").alias("license")),
-                    lambda a, b: F.when(b["dice"] > a["dice"], b).otherwise(a))
+    templates = [(name, pairs) for name, notice in sorted(notices) if (pairs := template_pairs(notice))]
+    table = docs.sparkSession.createDataFrame(
+        [([(i, name, least_common(len(pairs), min_dice), pairs) for i, (name, pairs) in enumerate(templates)],)],
+        "templates array<struct<rank int, license string, least int, pairs array<string>>>")
+    needed = "|".join(  # by first letter, which spares most comparisons
+        f"{first}(?:{'|'.join(re.escape(w[1:]) for w in words)})"
+        for first, words in groupby(needed_words([pairs for _, pairs in templates], min_dice), lambda w: w[0]))
+    lines = F.split(filled(F.col(text)), "\n")
+    words = F.flatten(F.transform(F.col("lines"), lambda line, i: F.transform(
+        F.filter(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), lambda w: w != ""), lambda w: F.struct(w.alias("word"), i.alias("line")))))
+    n = F.greatest(F.size("words") - 1, F.lit(0))
+    pairs = F.zip_with(F.slice("words.word", F.lit(1), n), F.slice("words.word", F.lit(2), n), lambda a, b: F.concat_ws(" ", a, b))
+    likely = F.filter("templates", lambda t: F.when(
+        F.size("pairs") >= t["least"], F.size(F.array_intersect("pairs", t["pairs"])) >= t["least"]).otherwise(False))
+    first, last = F.get("words.line", F.col("m.start")), F.get("words.line", F.col("m.end") + 1)
     return (
-        lines.join(by_size, F.size("pairs") == F.col("size"))
-        .withColumn("best", best)
-        .filter(F.col("best")["dice"] >= min_dice)
-        .select(id_col, "line", F.col("best")["license"].alias("license"), F.col("best")["dice"].alias("dice"), "notice")
+        docs.filter(F.lower(F.col(text)).rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{needed})(?![\p{{L}}\p{{N}}])"))
+        .select(F.col(id_col), lines.alias("lines"))
+        .withColumn("words", words)
+        .withColumn("pairs", pairs)
+        # One row, bounded by the given list of notices.
+        .crossJoin(F.broadcast(table))
+        .withColumn("likely", likely)
+        .filter(F.size("likely") > 0)
+        .withColumn("found", F.flatten(F.transform("likely", lambda t: stretches(F.col("pairs"), t, min_dice))))
+        .withColumn("m", F.explode(best_of_overlapping(F.col("found"), "common", "dice")))
+        .select(id_col, first.alias("line"), F.col("m.license").alias("license"), F.col("m.dice").alias("dice"),
+                F.array_join(F.slice("lines", first + 1, last - first + 1), "\n").alias("notice"))
     )

@@ -175,6 +175,22 @@ def test_license_lines(spark):
     assert {(r.doc_id, r.line, r.license) for r in found} == {(1, 1, "MIT"), (2, 0, "CC-BY-NC-4.0"), (6, 0, "Apache-2.0")}
 
 
+def test_licenses_beyond_single_lines(spark):
+    # The copyright lines are made up for the test.
+    full = dict(license_scan.TEXTS)
+    mit = re.sub("(.{60}\\S*) ", r"\1\n", full["MIT"].replace("<year> <copyright holders>", "2020 Jane Doe"))
+    texts = [("wrapped", "intro\nThis project is licensed under the\nterms of the MIT license.\nend"),
+             ("inline", "(c) 2020 Jane Doe. Licensed under CC BY 4.0"), ("mit", f"intro\n{mit}\nimport os"),
+             ("twice", "Released under the MIT License.\n" * 2), *((k, full[k]) for k in ("BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-3.0"))]
+    found = license_scan.scan(spark.createDataFrame(texts, "doc_id string, text string")).collect()
+    # The names in the copyright line differ from the template, so the most similar stretch begins after them.
+    grant = 1 + next(i for i, line in enumerate(mit.split("\n")) if line.startswith("Permission"))
+    assert sorted((r.doc_id, r.line, r.license) for r in found if r.doc_id not in full) == [
+        ("inline", 0, "CC-BY-4.0"), ("mit", grant, "MIT"), ("twice", 0, "MIT"), ("twice", 1, "MIT"), ("wrapped", 1, "MIT")]
+    assert sorted((r.doc_id, r.license) for r in found if r.doc_id in full) == [(k, k) for k in ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0")]
+    assert next(r.notice for r in found if r.doc_id == "wrapped") == "This project is licensed under the\nterms of the MIT license."
+
+
 def test_main_text(spark):
     article = "The cat sat on the mat and it was of use to them for the rest of that day. " * 3
     page = (f'<html><head><title>T</title><script>var t="</p><p>no";</script></head><body><nav><a href="/">Home</a></nav><div class="ad">Buy it.</div>'

@@ -48,18 +48,68 @@ NAMES = re.compile(
     r"nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|share|sharing|sidebar|social|"
     r"sponsored|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-# Frequent function words of English, French, German and Spanish.
+# Function words of languages that separate words by spaces.
 STOP_WORDS = frozenset(
-    "a and are as at be by for from has have in is it of on or that the this to was were which with "
-    "au aux avec ce dans de des du elle en est et il la le les mais ne par pas pour que qui sur un une "
-    "auch auf das dem den der die ein eine einer für ich im ist mit nicht sich sie und von werden wie zu "
-    "al como con del el es las lo los más no para por se sin su sus una y".split())
+    # English
+    "a about above after again against all also although always am among an and another any are as at be became because "
+    "become been before being below between both but by can cannot could did do does doing done down during each either else "
+    "enough even ever every few first for from further get had has have having he hence her here hers herself him himself his "
+    "how however i if in into is it its itself just least less many may me might mine more most much must my myself neither "
+    "never no nor not now of off often on once one only or other others our ours out over own per quite rather same shall she "
+    "should since so some still such than that the their theirs them themselves then there therefore these they this those "
+    "though through thus to too toward towards under unless until up upon us very was we were what whatever when where whether "
+    "which while who whom whose why will with within without would yet you your yours yourself "
+    # French
+    "ai ainsi alors après au aucun aussi autre autres aux avaient avait avant avec avez avons bien c car ce ceci cela celle ces "
+    "cet cette chaque chez comme comment contre d dans de depuis des deux donc dont du elle elles en encore entre es est et eu "
+    "eux fait fois font il ils j je jusque l la le les leur leurs lui là m ma mais me mes moi moins mon même n ne ni nos notre "
+    "nous on ont ou où par parce pas pendant peu peut plus pour pourquoi qu quand que quel quelle qui s sa sans se sera ses si "
+    "son sont sous sur ta te tes toi ton tous tout toute toutes très tu un une vers vos votre vous y à était étaient été être "
+    # German
+    "aber alle allem allen aller alles als also am an ander andere anderen auch auf aus bei beim bin bis bist da damit dann das "
+    "dass dein dem den denn der des dich die dies diese diesem diesen dieser dieses dir doch dort du durch ein eine einem einen "
+    "einer eines er es etwas euch euer für gegen gewesen hab habe haben hat hatte hatten hier hin hinter ich ihm ihn ihnen ihr "
+    "ihre ihrem ihren ihrer im in ins ist jede jedem jeden jeder jedes jener jetzt kann kein keine keinen können man manche mehr "
+    "mein meine mich mir mit muss nach nicht nichts noch nun nur ob oder ohne sehr sein seine seinem seinen seiner selbst sich "
+    "sie sind so solche soll sondern sonst über um und uns unser unter viel vom von vor war waren warum was weil welche wenn wer "
+    "werde werden wie wieder will wir wird wo wurde wurden während würde zu zum zur zwar zwischen "
+    # Spanish
+    "a al algo algunos ante antes aquí así aunque bajo cada como con contra cual cuando cómo de del desde donde dos durante e el "
+    "ella ellas ellos en entre era eran es esa ese eso esta estaba estado estas este esto estos está están fue fueron ha había "
+    "han hasta hay la las le les lo los me mi mientras mucho muy más ni no nos nosotros o os otra otro otros para pero poco por "
+    "porque pues que quien qué se sea ser si sido sin sobre son su sus sí también tan tanto te tiene tienen todo todos tu un una "
+    "uno unos y ya yo él "
+    # Italian and Portuguese
+    "agli ai al alla alle anche che chi ci come con cui da dal dalla degli dei del della delle di dove e ed era gli ha hanno ho i "
+    "il io l la le lo loro ma mi nei nel nella non o per perché più quale quando quella quello questa questo se si sono su sua "
+    "suo tra tutti un una à ao aos as até com das do dos ela ele em entre essa esse esta este eu foi isso isto já mais mas me "
+    "mesmo muito na nas nem no nos não nós o os ou para pela pelo por quem são ser seu seus sem sua suas também tem um uma você "
+    # Dutch, Swedish, Danish, Norwegian
+    "aan als bij dat de deze die dit door een en er geen had heeft het hij hun ik in is je kan maar meer met naar niet nog of om "
+    "onder ook op over te tot uit van veel voor waren wat werd wordt worden ze zich zij zijn zo alla att av blev den denna det "
+    "detta där efter eller ett från för han har hon inte jag kan men mot när och om på sig sin som till under var vi vid är af "
+    "at blev da de der deres efter et fra ham hans hun hvor ikke jeg og også sig ved å etter være "
+    # Polish, Czech, Turkish
+    "ale być był była było co czy dla do gdy go i ich jak jako jego jej jest już lub ma może na nie niż o od oraz po pod przez "
+    "przy się są tak także tego ten to tym w we z za ze że aby až byl byla bylo být co jako je jeho jejich jsem jsou k která "
+    "které který není nebo pro při s se si své také tento v však za že bir bu da daha de değil gibi her için ile ise kadar ki "
+    "olan olarak sonra ve veya çok "
+    # Russian, Ukrainian, Greek
+    "а без более бы был была были было быть в вам вас во вот все всё вы где да для до его ее её если есть еще ещё же за и из или "
+    "им их к как когда которая которые который ли мы на не него нет но о об он она они от по под при с со так также то того "
+    "только у уже что чтобы эта эти это этот я або але був була від він вона вони де є з та таким також це цей що як які й і "
+    "από αυτό για δεν είναι η θα και με να ο οι που σε στην στο στον τα τη την της το τον του των ως".split())
 
 SHORT = 70             # characters; shorter blocks are open
 LONG = 200             # characters; from here a fair share of stop words is enough
 MAX_LINKS = 0.5        # share of characters inside links
 CLEARLY = 3            # so many times the text elsewhere shows that a marked element wraps the article
 FEW_STOPS, MANY_STOPS = 0.15, 0.3
+KNOWN = 0.08           # share of stop words from which a page's language is one of those above
+WORDS = re.compile(r"[^\W\d_]+")
+SENTENCE_END = re.compile(r"[.!?…؟۔।](?:\W|$)|[。！？]|[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]{20}")
+# Chinese, Japanese and Korean characters, each of which says as much as three letters.
+DENSE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
 
 
 @dataclass
@@ -202,23 +252,44 @@ def blocks(page: str) -> list[tuple[str, float, str, int]]:
     return [(text, density, part.place, numbers[id(part)]) for text, density, part in found]
 
 
-def first_label(text: str, density: float, place: str) -> bool | None:
-    """Whether a block is main text; None if it is too short to tell."""
+def size(text: str) -> int:
+    """The length in letters of an alphabet."""
+    return len(text) + 2 * len(DENSE.findall(text))
+
+
+def stop_share(text: str) -> float:
+    words = WORDS.findall(text.lower())
+    return sum(w in STOP_WORDS for w in words) / max(1, len(words))
+
+
+def first_label(text: str, density: float, place: str, known: bool = True) -> bool | None:
+    """Whether a block is main text; None if it is too short or has too few stop words to tell.
+
+    In a language without ``known`` stop words, sentences tell main text.
+    """
     if place == "out" or density > MAX_LINKS:
         return False
-    if len(text) < SHORT:
+    if size(text) < SHORT:
         return None
     if place == "in":
         return True
-    words = [w.strip(".,;:!?()\"'").lower() for w in text.split()]
-    stops = sum(w in STOP_WORDS for w in words) / len(words)
-    return stops >= (FEW_STOPS if len(text) >= LONG else MANY_STOPS)
+    if not known:
+        return SENTENCE_END.search(text) is not None
+    stops = stop_share(text)
+    if stops >= (FEW_STOPS if size(text) >= LONG else MANY_STOPS):
+        return True
+    if stops < FEW_STOPS:
+        return False
+    # Between the bounds, a whole sentence is main text and the rest is left to its neighbours.
+    return True if SENTENCE_END.search(text) else None
 
 
 def main_text(page: str | None) -> str:
     """The main text's blocks joined by single spaces; empty for NULL or if there are none."""
     found = blocks(page or "")
-    first = [first_label(text, density, place) for text, density, place, _ in found]
+    free = " ".join(text for text, density, place, _ in found if not place and density <= MAX_LINKS)
+    known = not free or stop_share(free) >= KNOWN
+    first = [first_label(text, density, place, known) for text, density, place, _ in found]
     kept = []
     before: dict[int, tuple[int, bool]] = {}
     after: list[tuple[int, bool] | None] = [None] * len(found)
@@ -232,7 +303,7 @@ def main_text(page: str | None) -> str:
         if label is None:
             # Of two equally near blocks the next one counts: a heading belongs to what follows.
             near = [(abs(j - i), j < i, good) for j, good in filter(None, (before.get(part), after[i]))]
-            label = min(near)[2] if near else place == "in"
+            label = min(near)[2] if near else place == "in" or size(text) >= SHORT
         else:
             before[part] = (i, label)
         if label:

@@ -225,6 +225,18 @@ def test_main_text_in_marked_wrappers():
         assert html_text.main_text(page) == text, page
 
 
+def test_main_text_by_words_of_many_languages():
+    for text in (
+        "Redistributions must reproduce this copyright notice, these conditions and the following disclaimer.",
+        "Several large rivers cross the northern plains, where farmers grow wheat, barley and sugar beets.",
+        "Кошка сидела на коврике весь день, потому что там было тепло и никто не мешал ей спать до вечера.",
+        "A macska egész nap a szőnyegen ült, mert ott meleg volt, és senki sem zavarta estig az alvásban.",
+        "那只猫整天坐在垫子上，因为那里很暖和，没有人打扰它睡觉，一直到晚上才离开。",
+    ):
+        page = f"<nav><a href=/>Home</a></nav><div><h1>Title</h1><p>{text}</p><p>{text}</p></div><ul><li><a href=/a>More</a></ul>"
+        assert html_text.main_text(page) == f"Title {text} {text}"
+
+
 def test_toxicity_finds_held_out_texts(spark, empty):
     # "zurk" and "blarg" stand for insults; they are invented for the test.
     rng = random.Random(4)

@@ -26,6 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TARGETS_PER_GROUP = 20_000
 N_LAGS = 6
+MAX_RESIDUAL = 1e-6  # of the largest right-hand side
 
 
 def linear_variogram_fit(x: np.ndarray, y: np.ndarray, z: np.ndarray, nlags: int = N_LAGS) -> tuple[float, float]:
@@ -72,10 +73,15 @@ def linear_variogram_fit(x: np.ndarray, y: np.ndarray, z: np.ndarray, nlags: int
 
 
 def krige(sx, sy, sz, tx, ty, slope: float = 1.0, nugget: float = 0.0) -> np.ndarray | None:
-    """Ordinary kriging estimates at targets, or None when the system is singular."""
+    """Ordinary kriging estimates at targets, or None when the system is singular.
+
+    The weights sum to one, so stations that all report one value give that value everywhere.
+    """
     n = len(sz)
     if n == 0:
         return None
+    if np.ptp(sz) == 0:
+        return np.full(len(tx), sz[0], dtype=float)
     G = slope * np.hypot(sx[:, None] - sx[None, :], sy[:, None] - sy[None, :]) + nugget
     np.fill_diagonal(G, 0.0)
     A = np.zeros((n + 1, n + 1))
@@ -86,12 +92,15 @@ def krige(sx, sy, sz, tx, ty, slope: float = 1.0, nugget: float = 0.0) -> np.nda
     g0 = slope * h0 + nugget
     g0[h0 == 0] = 0.0
     B = np.vstack([g0, np.ones((1, len(tx)))])
+    # Equal rows, as of stations at one place without a nugget, leave the weights open.
+    if len(np.unique(A, axis=0)) <= n:
+        return None
     try:
-        if np.linalg.cond(A) > 1e12:
-            return None
         W = np.linalg.solve(A, B)
     except np.linalg.LinAlgError:
         return None
+    if not np.abs(A @ W - B).max(initial=0.0) <= MAX_RESIDUAL * np.abs(B).max(initial=1.0):
+        return None
     return W[:n].T @ sz
 
 

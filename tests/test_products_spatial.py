@@ -119,3 +119,14 @@ def test_singular_group_gives_no_rows(spark):
     stations = spark.createDataFrame([("d", 1.0, 1.0, 2.0), ("d", 1.0, 1.0, 3.0)], "k string, lon double, lat double, z double")
     targets = spark.createDataFrame([("d", 2.0, 2.0)], "k string, lon double, lat double")
     assert kriging.kriging_join(stations, targets, ["k"], "z", ["k", "lon", "lat"]).count() == 0
+
+
+def test_kriging_of_dry_days_and_far_apart_scales():
+    x, y = np.array([0.0, 1.0, 0.0]), np.array([0.0, 0.0, 1.0])
+    at = np.array([0.3, 0.9])
+    # A day without rain: the fitted variogram is zero everywhere.
+    assert kriging.krige(x, y, np.zeros(3), at, at, 0.0, 0.0).tolist() == [0.0, 0.0]
+    # The estimate does not depend on the variogram's scale.
+    z = np.array([1.0, 2.0, 4.0])
+    assert kriging.krige(x, y, z, at, at, 1e13) == pytest.approx(kriging.krige(x, y, z, at, at))
+    assert kriging.krige(np.zeros(3), np.zeros(3), z, at, at) is None

@@ -1,7 +1,7 @@
 """Ready-to-run text jobs: each takes ``(spark, folder)`` and returns its whole result.
 
 The folder holds the Parquet tables ``documents`` (doc_id, text, lang, source), ``labels``
-(doc_id, quality, toxic) and ``pages`` (page_id, url, html).
+(doc_id, quality, toxic), ``pages`` (page_id, url, html) and ``benchmark`` (item_id, text).
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrisk.llm import (exact_dedup, html_text, license_scan, line_quality, mixing, near_dedup, piece_fst,
-                            quality_rules, sharding, toxicity)
+                            quality_rules, ranked_search, sharding, toxicity, word_bpe)
 from gridrisk.llm.text import filled, words
 from gridrisk.session import read_table
 
@@ -106,3 +106,19 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length."""
     return html_text.extracted(read_table(spark, folder, "pages"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best-scoring documents for every benchmark text."""
+    return ranked_search.searched(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def word_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the number of its lower-case word tokens and digests of their ids and of what they decode to."""
+    bpe = word_bpe.compiled(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids = word_bpe.encoded(read_table(spark, folder, "documents").select("doc_id", "text"), bpe)
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return word_bpe.decoded(ids, bpe).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.encode(listed, "UTF-8"), 256).alias("ids_sha256"),
+        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))

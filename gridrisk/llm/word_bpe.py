@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from gridrisk.llm.shipping import shipped
 from gridrisk.llm.text import filled
 
-# Encoded words that a worker remembers at most, and the longest that it remembers.
+# Encoded words, and tested pairs, that a worker remembers at most, and its longest word.
 REMEMBERED, REMEMBERED_LENGTH = 500_000, 40
 # Texts that are encoded together; bounds the memory of a task.
 ROWS = 500
@@ -61,6 +61,7 @@ class WordBpe:
         self.special = special
         self.cuts = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self.known: dict[str, bytes] = {}
+        self.pairs: dict[int, bool] = {}
         letters = byte_letters()
         self.letters = {b: letters[b] for b in range(256)}
         units = {name: self._units(name, suffix) for name in vocabulary}
@@ -121,31 +122,47 @@ class WordBpe:
 
     def encode_word(self, word: str) -> bytes:
         """The ids of one word as 32-bit integers."""
-        raw = word.encode()
-        text = "".join(map(self.letters.__getitem__, raw))
+        text = "".join(map(self.letters.__getitem__, word.encode()))
         text = text[:-1] + chr(ord(text[-1]) + WORD_END)
-        last: list[tuple[int, int] | None] = [None] * len(text)
-        fits = self.fits
+        # Per prefix: its last token and where that token starts. The one before it is the
+        # last token of the prefix that ends there.
+        last, before = [-1] * (len(text) + 1), [0] * (len(text) + 1)
+        pairs = self.pairs
         for end, (size, token) in self.tokens.iter(text):
-            if last[end] is None:
-                start = end - size
-                if start < 0 or (last[start] is not None and fits(last[start][1], token)):
-                    last[end] = (start, token)
-        path, end = [], len(text) - 1
-        while end >= 0:
-            end, token = last[end]
-            path.append(token)
+            if last[end + 1] < 0:
+                start = end + 1 - size
+                if start:
+                    one = last[start]
+                    if one < 0:
+                        continue
+                    fits = pairs.get(one << 32 | token)
+                    if fits is None:
+                        fits = self.fits(one, token)
+                        if len(pairs) < REMEMBERED:
+                            pairs[one << 32 | token] = fits
+                    if not fits:
+                        continue
+                last[end + 1], before[end + 1] = token, start
+        path, end = [], len(text)
+        while end:
+            path.append(last[end])
+            end = before[end]
         return array("i", path[::-1]).tobytes()
 
     def encode_chunk(self, chunk: str) -> bytes:
         """The ids of a stretch of text without white space."""
-        known = self.known.get(chunk)
-        if known is None:
-            known = b"".join(map(self.encode_word, self.words.findall(chunk)))
+        known = self.known
+        ids = known.get(chunk)
+        if ids is None:
+            words = self.words.findall(chunk)
+            if len(words) == 1 and words[0] == chunk:
+                ids = self.encode_word(chunk)
+            else:
+                ids = b"".join([known.get(word) or self.encode_word(word) for word in words])
             # Frequent words come early; once full, the memory keeps them.
-            if len(self.known) < REMEMBERED and len(chunk) <= REMEMBERED_LENGTH:
-                self.known[chunk] = known
-        return known
+            if len(known) < REMEMBERED and len(chunk) <= REMEMBERED_LENGTH:
+                known[chunk] = ids
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""

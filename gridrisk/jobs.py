@@ -19,6 +19,7 @@ from gridrisk.operators import cleaning, features, kriging, sampling, smote, spa
 from gridrisk.operators.raster import cells_to_raster as pivot_raster
 from gridrisk.operators.align import pivot_measures
 from gridrisk.operators.grid import with_coordinates
+from gridrisk.plans import bundles
 from gridrisk.plans import forecast as fc
 from gridrisk.plans import legacy
 from gridrisk.plans import training as tr
@@ -166,8 +167,10 @@ def forecast_table(spark: SparkSession, tables: str, out: str | None = None) ->
     files, cat, boxes = _grid_inputs(spark, tables)
     day = fc.complete_run(files, cat)
     out = out or store_path(spark, "forecast_table", tables)
-    fc.write_wide(fc.forecast_table(files, cat, boxes, day), out)
-    return fc.read_wide(spark, out).filter(F.col("issue_date") == F.lit(day))
+    rows = written(fc.forecast_table(files, cat, boxes, day), "run")
+    fc.write_wide(rows, f"{out}/table")
+    fc.record_run(rows, day, out)
+    return fc.read_backfill(spark, out).filter(F.col("issue_date") == F.lit(day))
 
 
 def forecast_backfill(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -530,7 +533,11 @@ def smote_oversample_approx(spark: SparkSession, tables: str) -> DataFrame:
 # ----------------------------------------------------------------- models
 
 
-def models_for(spark: SparkSession, tables: str, config: tr.TrainConfig = tr.TrainConfig()) -> str:
+# Retraining in routine operation. ``tr.FULL_GRID`` is the complete search space.
+ROUTINE = tr.TrainConfig.of(tr.ROUTINE_GRID, round_limit=200)
+
+
+def models_for(spark: SparkSession, tables: str, config: tr.TrainConfig = ROUTINE) -> str:
     """Folder of the regional models of these training rows and settings; trains them if absent.
 
     They are kept in the session's warehouse, so later sessions only load them.
@@ -540,52 +547,51 @@ def models_for(spark: SparkSession, tables: str, config: tr.TrainConfig = tr.Tra
     return root
 
 
-def regional_training(spark: SparkSession, tables: str) -> DataFrame:
+def regional_training(spark: SparkSession, tables: str, config: tr.TrainConfig = ROUTINE) -> DataFrame:
     """Train, evaluate and save one classifier per region; metrics per region and split."""
-    config = tr.TrainConfig()
     root = tr.bundle_root(_samples(spark, tables), store_path(spark, "models", tables), config)
     return tr.train_regional_models(_samples(spark, tables), root, config)
 
 
 def boosted_train(spark: SparkSession, tables: str) -> DataFrame:
     """A weighted boosted-tree model per region and its AUC on its own training rows."""
-    return tr.fit_weighted(tr.training_features(_samples(spark, tables)))
+    return tr.fit_weighted(_samples(spark, tables))
 
 
-def early_stopping_curve(spark: SparkSession, tables: str) -> DataFrame:
+def early_stopping_curve(spark: SparkSession, tables: str, config: tr.TrainConfig = ROUTINE) -> DataFrame:
     """Train and validation AUC per boosting round per region, up to 50 rounds past the best."""
-    columns = features.model_columns()
-    data = tr.prepare_region(tr.training_features(_samples(spark, tables)), columns)
-    regions = [r[0] for r in collect_bounded(data.train.select("region").distinct(), 10_000, "regions")]
-    return tr.early_stopping(data, columns, {r: tr.Params() for r in regions})
+    data = tr.prepare(tr.raw_rows(_samples(spark, tables)), config, [tr.WITHOUT_VALIDATION])
+    return tr.early_stopping(data, {region: tr.Params() for region in data.scalers}, config.round_limit, config.patience)
 
 
 def model_bundle(spark: SparkSession, tables: str) -> DataFrame:
     """Reload each region's saved bundle and confirm it rescoring its held-out rows."""
-    return tr.check_bundles(spark, models_for(spark, tables))
+    return bundles.check_bundles(spark, models_for(spark, tables))
 
 
 def batch_score(spark: SparkSession, tables: str) -> DataFrame:
     """Every forecast cell of the archive with its region model's 0/1 fire value."""
     root = models_for(spark, tables)
-    scored = tr.score_forecast(spark, root, backfill_rows(spark, tables))
+    scored = bundles.score_forecast(spark, root, backfill_rows(spark, tables))
     return scored.select("region", "issue_date", "time", "iy", "ix", "fire")
 
 
 def risk_forecast(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Score the latest forecast run with the saved models; publish CSV and fire rasters.
 
-    Only the partitions of that run are replaced below ``out``.
+    Only that run is replaced below ``out``. ``_runs`` there lists the regions of each run, so
+    that rows of a region no longer forecast are not read again.
     """
     root = models_for(spark, tables)
     files, cat, boxes = _grid_inputs(spark, tables)
     day = fc.complete_run(files, cat)
-    scored = written(tr.score_forecast(spark, root, written(fc.forecast_table(files, cat, boxes, day), "run")), "scores")
+    scored = written(bundles.score_forecast(spark, root, written(fc.forecast_table(files, cat, boxes, day), "run")), "scores")
     out = out or store_path(spark, "risk_forecast", tables)
     products.write_forecast_csv(scored, f"{out}/csv")
     products.write_rasters(scored, "fire", f"{out}/rasters")
-    back = products.read_forecast_csv(spark, f"{out}/csv", scored.schema)
-    return back.filter(F.col("issue_date") == F.lit(day)).select(*scored.columns)
+    fc.record_run(scored, day, out)
+    back = products.read_forecast_csv(spark, f"{out}/csv", scored.schema).select(*scored.columns)
+    return fc.current_rows(back, fc.latest_attempts(spark, out)).filter(F.col("issue_date") == F.lit(day))
 
 
 def legacy_risk_scoring(spark: SparkSession, tables: str, out: str | None = None, year: int = 2017) -> DataFrame:

@@ -94,18 +94,25 @@ def wide_from_cells(cells: DataFrame, measures: Sequence[str] = MEASURES,
     return with_coordinates(wide, grid).select(*CELL_KEY, "lon", "lat", *measures)
 
 
+def settings_mark(catalog: DataFrame, boxes: DataFrame, grid: GridSpec, horizon: int) -> str:
+    """A text that changes with anything but the files that a wide table depends on."""
+    tables = [sorted(map(repr, collect_bounded(t.select(*sorted(t.columns)), 10_000, what)))
+              for t, what in ((catalog, "element catalogue"), (boxes, "region boxes"))]
+    return repr((tables, grid, horizon))
+
+
 def run_report(files: DataFrame, catalog: DataFrame, horizon: int = HORIZON_DAYS,
-               root: str = ARCHIVE_ROOT) -> DataFrame:
+               root: str = ARCHIVE_ROOT, settings: str = "") -> DataFrame:
     """Per issue date with a counted file: ``missing`` elements and a ``listing`` number.
 
     Reads no contents. ``listing`` changes when a file of the date arrives, leaves or is
-    delivered again.
+    delivered again, and with ``settings``.
     """
     marks = [c for c in ("path", "modification_time", "length") if c in files.columns]
     counted = counted_files(files.select(*marks), catalog, horizon, root)
     per_date = counted.groupBy("issue_date").agg(
         F.collect_set("element").alias("found"),
-        F.sum(F.pmod(F.xxhash64(*marks), F.lit(1 << 40))).alias("listing"))
+        F.sum(F.pmod(F.xxhash64(F.lit(settings), *marks), F.lit(1 << 40))).alias("listing"))
     names = sorted(r["element"] for r in collect_bounded(catalog.select("element"), 10_000, "element catalogue"))
     missing = F.array_except(F.array(*map(F.lit, names)), "found")
     return per_date.select("issue_date", F.array_sort(missing).alias("missing"), "listing")
@@ -172,6 +179,7 @@ RUNS_SCHEMA = T.StructType(
         T.StructField("listing", T.LongType()),
         T.StructField("status", T.StringType()),
         T.StructField("reason", T.StringType()),
+        T.StructField("regions", T.ArrayType(T.StringType())),
         T.StructField("finished_at", T.TimestampType()),
     ]
 )
@@ -184,7 +192,8 @@ def build_runs(files: DataFrame, catalog: DataFrame, boxes: DataFrame, report: D
 
     ``report`` is a written table with the columns of ``run_report``. All its dates are
     parsed in one job. A date lacking an element or with a malformed file has no rows; the
-    second result has ``issue_date, listing, status, reason`` with status ``ok`` or ``failed``.
+    second result has ``issue_date, listing, status, reason, regions`` with status ``ok`` or
+    ``failed`` and the regions that have rows.
     """
     spark = files.sparkSession
     complete = report.filter(F.size("missing") == 0)
@@ -192,7 +201,8 @@ def build_runs(files: DataFrame, catalog: DataFrame, boxes: DataFrame, report: D
     missing = F.when(F.size("missing") > 0, F.concat(F.lit("missing element(s): "), F.array_join("missing", ", ")))
     if span[0] is None:
         return spark.createDataFrame([], WIDE_SCHEMA), report.select(
-            "issue_date", "listing", F.lit("failed").alias("status"), missing.alias("reason"))
+            "issue_date", "listing", F.lit("failed").alias("status"), missing.alias("reason"),
+            F.array().cast("array<string>").alias("regions"))
     counted = counted_files(within_dates(files, catalog, *span, root).select("path", "content"), catalog, horizon, root)
     counted = counted.join(complete.select("issue_date"), "issue_date", "left_semi")
     parsed = with_values(spread(counted.select(*_FILE_COLS, "content"), "path"), grid)
@@ -200,11 +210,13 @@ def build_runs(files: DataFrame, catalog: DataFrame, boxes: DataFrame, report: D
     wide = pivot_measures(crop_to_regions(cells, boxes, keep=F.col("iy") < 0), MEASURES, CELL_KEY,
                           name_col="column_name", extra=[F.min("problem").alias("problem")])
     staged = written(with_coordinates(wide, grid).select(*WIDE_COLUMNS, "problem"), "forecast-rows")
-    malformed = staged.filter(F.col("iy") < 0).groupBy("issue_date").agg(F.min("problem").alias("problem"))
+    found = staged.groupBy("issue_date").agg(
+        F.min(F.when(F.col("iy") < 0, F.col("problem"))).alias("problem"),
+        F.array_sort(F.collect_set(F.when(F.col("iy") >= 0, F.col("region")))).alias("regions"))
     reason = F.coalesce(missing, "problem")
-    runs = written(report.join(malformed, "issue_date", "left").select(
+    runs = written(report.join(found, "issue_date", "left").select(
         "issue_date", "listing", F.when(reason.isNull(), "ok").otherwise("failed").alias("status"),
-        reason.alias("reason")), "forecast-runs")
+        reason.alias("reason"), F.coalesce("regions", F.array().cast("array<string>")).alias("regions")), "forecast-runs")
     sound = runs.filter("status = 'ok'").select("issue_date")
     return staged.filter(F.col("iy") >= 0).join(sound, "issue_date", "left_semi").select(*WIDE_COLUMNS), runs
 
@@ -229,13 +241,14 @@ def forecast_backfill(
 ) -> DataFrame:
     """Bring the wide table below ``out_path`` up to date with the archive.
 
-    Dates that were built from the files now in the archive are skipped; new, changed and
-    failed ones, and those in ``redo``, are built in one job that replaces exactly their
-    partitions. Returns the latest attempt at each issue date of the archive, with the
+    Dates that were built from the files now in the archive, with the same catalogue, boxes,
+    grid and horizon, are skipped; new, changed and failed ones, and those in ``redo``, are
+    built in one job that replaces exactly their partitions. Returns the latest attempt at each issue date of the archive, with the
     reason if it failed; read the table with ``read_backfill``.
     """
     runs_path = f"{out_path}/_runs"
-    report = written(run_report(files, catalog, horizon, root), "run-report")
+    settings = settings_mark(catalog, boxes, grid, horizon)
+    report = written(run_report(files, catalog, horizon, root, settings), "run-report")
     pending = report
     if path_exists(spark, runs_path):
         done = latest_attempts(spark, out_path).filter(F.col("status") == "ok")
@@ -245,26 +258,48 @@ def forecast_backfill(
     if not pending.isEmpty():
         rows, runs = build_runs(files, catalog, boxes, pending, grid, horizon, root)
         write_wide(rows, f"{out_path}/table")
-        runs.withColumn("finished_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(runs_path)
+        record_runs(runs, out_path)
     elif not path_exists(spark, runs_path):
         return spark.createDataFrame([], RUNS_SCHEMA)
     return latest_attempts(spark, out_path).join(report.select("issue_date"), "issue_date", "left_semi")
 
 
+def record_runs(runs: DataFrame, out_path: str) -> None:
+    """Note what became of issue dates, and which regions their rows are in.
+
+    A run replaces the partitions it writes and leaves others in place. The record tells
+    readers which partitions belong to the latest run of a date.
+    """
+    runs.withColumn("finished_at", F.current_timestamp()).select(*RUNS_SCHEMA.names).coalesce(1).write.mode(
+        "append").parquet(f"{out_path}/_runs")
+
+
 def latest_attempts(spark: SparkSession, out_path: str) -> DataFrame:
-    """The latest attempt at each issue date of a backfill."""
+    """The latest attempt at each issue date that was recorded below ``out_path``."""
     runs = spark.read.schema(RUNS_SCHEMA).parquet(f"{out_path}/_runs")
     latest = runs.groupBy("issue_date").agg(F.max_by(F.struct(*runs.columns), "finished_at").alias("run"))
     return latest.select("run.*")
 
 
+def current_rows(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows (with ``region`` and ``issue_date``) that the recorded ``runs`` wrote."""
+    parts = runs.filter(F.col("status") == "ok").select("issue_date", F.explode("regions").alias("region"))
+    return rows.join(parts, ["region", "issue_date"], "left_semi").select(*rows.columns)
+
+
 def read_backfill(spark: SparkSession, out_path: str, runs: DataFrame | None = None) -> DataFrame:
     """The wide rows of a backfill; a date whose latest attempt failed has none.
 
     ``runs``, a result of ``forecast_backfill``, limits the rows to the dates it lists.
     """
     runs = latest_attempts(spark, out_path) if runs is None else runs
-    sound = runs.filter(F.col("status") == "ok").select("issue_date")
     if not path_exists(spark, f"{out_path}/table"):
         return spark.createDataFrame([], WIDE_SCHEMA)
-    return read_wide(spark, f"{out_path}/table").join(sound, "issue_date", "left_semi").select(*WIDE_COLUMNS)
+    return current_rows(read_wide(spark, f"{out_path}/table"), runs)
+
+
+def record_run(rows: DataFrame, issue_date: dt.date, out_path: str) -> None:
+    """Note that ``rows`` are what was written for an issue date below ``out_path``."""
+    regions = rows.agg(F.array_sort(F.collect_set("region")).alias("regions"))
+    record_runs(regions.select(F.lit(issue_date).alias("issue_date"), F.lit(None).cast("long").alias("listing"),
+                               F.lit("ok").alias("status"), F.lit(None).cast("string").alias("reason"), "regions"), out_path)

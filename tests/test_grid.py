@@ -211,6 +211,19 @@ def test_malformed_file_fails_only_its_date(spark, small, tmp_path):
     assert_same_rows(spark_rows(left), spark_rows(rows.filter(F.col("issue_date") != day)))
 
 
+def test_a_rerun_leaves_no_rows_of_a_removed_region(spark, small, tmp_path, monkeypatch):
+    boxes = jobs.read_table(spark, small, "region_boxes").filter("region = 'Southwest'")
+    table = jobs.read_table
+    jobs_to_check = [(jobs.forecast_backfill, "backfill"), (jobs.forecast_table, "table")]
+    first = {name: job(spark, small, str(tmp_path / name)) for job, name in jobs_to_check}
+    assert all(len(rows.select("region").distinct().collect()) == 2 for rows in first.values())
+    monkeypatch.setattr(jobs, "read_table", lambda s, folder, name: boxes if name == "region_boxes" else table(s, folder, name))
+    for job, name in jobs_to_check:
+        again, fresh = job(spark, small, str(tmp_path / name)), job(spark, small, str(tmp_path / f"fresh-{name}"))
+        assert_same_rows(spark_rows(again), spark_rows(fresh))
+        assert [r[0] for r in again.select("region").distinct().collect()] == ["Southwest"]
+
+
 def test_backfill_rebuilds_dates_whose_files_changed(spark, small, tmp_path):
     files, cat, boxes = jobs._grid_inputs(spark, small)
     out = str(tmp_path / "backfill")

@@ -1,11 +1,10 @@
-"""Ordinary kriging of station measures to target points, one solve per date group.
-
-Stations and targets are co-grouped by date with ``cogroup().applyInPandas``; each task
-solves ``[G 1; 1' 0][w; mu] = [g0; 1]`` for all of its targets at once with NumPy. The
-system size is the number of stations of one date, which is bounded by the station
-networks, not by data volume. Targets of a busy date are split over several groups
-(stations are repeated for each), so a date holding a large share of the targets is
-spread over many tasks.
+"""Ordinary kriging of station measures to target points, with one solve per date.
+
+Kriging weights differ from target to target, but the estimate can be written the other way
+round: as a level plus a sum over stations of a coefficient times the variogram at the
+station's distance. The coefficients depend on the stations alone. So each date's system is
+solved once, in a grouped function, and every target is then a plain column expression. The
+system's size is the number of stations of a date, which the station networks bound.
 """
 
 from __future__ import annotations
@@ -20,10 +19,14 @@ from pyspark.sql import functions as F
 from pyspark import cloudpickle
 from pyspark.sql import types as T
 
+from gridrisk.operators.joins import spread_join
+from gridrisk.session import written
+
 # Grouped functions of this module are shipped to Python workers by value, so executors
 # need NumPy and pandas but not this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Targets of a date that one task estimates.
 TARGETS_PER_GROUP = 20_000
 N_LAGS = 6
 MAX_RESIDUAL = 1e-6  # of the largest right-hand side
@@ -44,10 +47,10 @@ def linear_variogram_fit(x: np.ndarray, y: np.ndarray, z: np.ndarray, nlags: int
     g = 0.5 * (z[:, None] - z[None, :])[iu] ** 2
     dmin, dmax = d.min(), d.max()
     dd = (dmax - dmin) / nlags
-    edges = [dmin + k * dd for k in range(nlags)] + [dmax + 0.001]
+    lag = np.minimum((d - dmin) // dd, nlags - 1) if dd else np.zeros_like(d)  # the last bin is closed
     lags, sv = [], []
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        m = (d >= lo) & (d < hi)
+    for k in range(nlags):
+        m = lag == k
         if m.any():
             lags.append(d[m].mean())
             sv.append(g[m].mean())
@@ -72,42 +75,49 @@ def linear_variogram_fit(x: np.ndarray, y: np.ndarray, z: np.ndarray, nlags: int
     return (float(p[0]), float(p[1]))
 
 
-def krige(sx, sy, sz, tx, ty, slope: float = 1.0, nugget: float = 0.0) -> np.ndarray | None:
-    """Ordinary kriging estimates at targets, or None when the system is singular.
+def coefficients(sx: np.ndarray, sy: np.ndarray, sz: np.ndarray, slope: float, nugget: float) -> np.ndarray | None:
+    """A coefficient per station and the level, or None when the system is singular.
 
-    The weights sum to one, so stations that all report one value give that value everywhere.
+    Stations that all report one value give that value everywhere.
     """
     n = len(sz)
-    if n == 0:
-        return None
     if np.ptp(sz) == 0:
-        return np.full(len(tx), sz[0], dtype=float)
-    G = slope * np.hypot(sx[:, None] - sx[None, :], sy[:, None] - sy[None, :]) + nugget
-    np.fill_diagonal(G, 0.0)
-    A = np.zeros((n + 1, n + 1))
-    A[:n, :n] = G
-    A[:n, n] = 1.0
-    A[n, :n] = 1.0
-    h0 = np.hypot(sx[:, None] - tx[None, :], sy[:, None] - ty[None, :])
-    g0 = slope * h0 + nugget
-    g0[h0 == 0] = 0.0
-    B = np.vstack([g0, np.ones((1, len(tx)))])
-    # Equal rows, as of stations at one place without a nugget, leave the weights open.
+        return np.append(np.zeros(n), sz[0])
+    A = np.ones((n + 1, n + 1))
+    A[:n, :n] = slope * np.hypot(sx[:, None] - sx[None, :], sy[:, None] - sy[None, :]) + nugget
+    np.fill_diagonal(A, 0.0)
+    # Equal rows, as of stations at one place without a nugget, leave the coefficients open.
     if len(np.unique(A, axis=0)) <= n:
         return None
+    values = np.append(sz, 0.0)
     try:
-        W = np.linalg.solve(A, B)
+        c = np.linalg.solve(A, values)
     except np.linalg.LinAlgError:
         return None
-    if not np.abs(A @ W - B).max(initial=0.0) <= MAX_RESIDUAL * np.abs(B).max(initial=1.0):
-        return None
-    return W[:n].T @ sz
+    return c if np.abs(A @ c - values).max() <= MAX_RESIDUAL * np.abs(values).max() else None
 
 
-def _group_sizes(targets: DataFrame, key: Sequence[str], per_group: int) -> DataFrame:
-    return targets.groupBy(*key).agg(
-        F.greatest(F.lit(1), F.ceil(F.count("*") / per_group)).cast("int").alias("_parts")
-    )
+def solved(stations: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per group that has a solution: ``key.., slope, nugget, level`` and ``sites`` with ``x, y, c``.
+
+    ``stations`` hold ``key.., lon, lat, z, slope, nugget``.
+    """
+    key = list(key)
+    schema = T.StructType(stations.select(*key).schema.fields)
+    for name in ("slope", "nugget", "level"):
+        schema = schema.add(name, "double")
+    schema = schema.add("sites", T.ArrayType(T.StructType().add("x", "double").add("y", "double").add("c", "double")))
+
+    def solve(group: pd.DataFrame) -> pd.DataFrame:
+        x, y, z = (group[c].to_numpy(float) for c in ("lon", "lat", "z"))
+        slope, nugget = float(group["slope"].iloc[0]), float(group["nugget"].iloc[0])
+        c = coefficients(x, y, z, slope, nugget)
+        if c is None:
+            return pd.DataFrame({name: pd.Series(dtype="object") for name in schema.names})
+        sites = [{"x": a, "y": b, "c": v} for a, b, v in zip(x.tolist(), y.tolist(), c.tolist())]
+        return pd.DataFrame([[*group[key].iloc[0], slope, nugget, float(c[-1]), sites]], columns=schema.names)
+
+    return stations.groupBy(*key).applyInPandas(solve, schema)
 
 
 def kriging_join(
@@ -126,42 +136,24 @@ def kriging_join(
     ``stations`` hold ``key.., lon, lat, value`` (complete, deduplicated); ``targets``
     hold ``key.., lon, lat`` and the other ``target_cols``. ``variogram`` (``key.., slope,
     nugget``) gives per-group parameters; otherwise ``slope`` and ``nugget`` are fixed.
-    A singular group yields no rows. Output: ``target_cols`` and ``value``.
+    A singular group yields no rows. Output: ``target_cols`` and ``value``. The targets of a
+    busy group are spread over several tasks, each with a copy of the solution.
     """
     key = list(key)
-    sizes = _group_sizes(targets, key, per_group)
-    t = targets.join(sizes, key, "inner").withColumn(
-        "_part", F.pmod(F.xxhash64(*[F.col(c) for c in target_cols]), F.col("_parts")).cast("int")
-    ).drop("_parts")
-    s = stations.select(*key, "lon", "lat", F.col(value).alias("_z"))
+    s = stations.select(*key, "lon", "lat", F.col(value).cast("double").alias("z"))
     if variogram is not None:
         s = s.join(variogram.select(*key, "slope", "nugget"), key, "inner")
     else:
         s = s.withColumns({"slope": F.lit(float(slope)), "nugget": F.lit(float(nugget))})
-    s = s.join(sizes, key, "inner").withColumn(
-        "_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
-    ).drop("_parts")
-    tcols = list(target_cols)
-    out_schema = T.StructType(
-        [f for f in targets.select(*tcols).schema.fields] + [T.StructField(value, T.DoubleType())]
-    )
+    rows = spread_join(targets, written(solved(s, key), "kriging-solutions"), key, per_task=per_group)
 
-    def solve(sdf: pd.DataFrame, tdf: pd.DataFrame) -> pd.DataFrame:
-        if len(tdf) == 0 or len(sdf) == 0:
-            return pd.DataFrame({f.name: pd.Series(dtype="object") for f in out_schema.fields})
-        est = krige(
-            sdf["lon"].to_numpy(float), sdf["lat"].to_numpy(float), sdf["_z"].to_numpy(float),
-            tdf["lon"].to_numpy(float), tdf["lat"].to_numpy(float),
-            float(sdf["slope"].iloc[0]), float(sdf["nugget"].iloc[0]),
-        )
-        if est is None:
-            return pd.DataFrame({f.name: pd.Series(dtype="object") for f in out_schema.fields})
-        out = tdf[tcols].copy()
-        out[value] = est
-        return out
-
-    gk = key + ["_part"]
-    return s.groupBy(*gk).cogroup(t.groupBy(*gk)).applyInPandas(solve, out_schema)
+    def share(site: F.Column) -> F.Column:
+        away = F.hypot(site["x"] - F.col("lon"), site["y"] - F.col("lat"))
+        # At a station itself the variogram is 0, which gives the station's own value.
+        return F.when(away == 0, 0.0).otherwise(site["c"] * (F.col("slope") * away + F.col("nugget")))
+
+    estimate = F.aggregate("sites", F.col("level"), lambda total, site: total + share(site))
+    return rows.select(*target_cols, estimate.alias(value))
 
 
 def fit_variograms(stations: DataFrame, key: Sequence[str], value: str, nlags: int = N_LAGS) -> DataFrame:

@@ -4,19 +4,20 @@
   most 7 days long, so a point on day ``d`` can only match an interval starting in
   7-day bucket ``d div 7`` or the one before; each point is tried against those two
   buckets and the exact interval test is the residual condition.
-* ``nearest_axis_value`` snaps a coordinate to the nearest value of a file's axis (ties
-  to the larger) by joining to the axis' midpoint intervals, bucketed per file so each
-  point meets only one or two candidate intervals.
+* ``nearest_cell_sample`` reads each raster's axes as two short arrays and picks the values
+  nearest to the point.
+
+Both deal the points of a busy day, raster or cell over several tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridrisk.session import bounded
+from gridrisk.operators.joins import spread_join
 from gridrisk.sources.rasters import raster_files
 
 
@@ -36,71 +37,41 @@ def point_week_join(points: DataFrame, cells: DataFrame, time_col: str = "fire_t
     )
     start = F.col("start_date").cast("timestamp_ntz")
     end = F.col("end_date").cast("timestamp_ntz")
-    # Raster files are few (variables x weeks); broadcasting them keeps a day with a
-    # large share of all points from becoming one hot join key.
-    files = bounded(files, 1_000_000, "raster files")
-    j = pts.join(files, "_wk", "inner").filter((F.col(time_col) >= start) & (F.col(time_col) < end))
+    j = spread_join(pts, files, ["_wk"]).filter((F.col(time_col) >= start) & (F.col(time_col) < end))
     return j.drop("_wk")
 
 
-def axis_intervals(cells: DataFrame, axis: str) -> DataFrame:
-    """Per file, each distinct ``axis`` value with its nearest-value interval [lo, hi).
-
-    ``lo`` is the midpoint to the previous value (NULL for the first), ``hi`` the
-    midpoint to the next (NULL for the last); a point exactly at a midpoint goes to the
-    larger value. ``_step`` is the file's mean spacing, used as the join bucket width.
-    """
-    vals = cells.select("file_path", F.col(axis).alias("v")).filter(F.col("v").isNotNull()).distinct()
-    w = Window.partitionBy("file_path").orderBy("v")
-    wf = Window.partitionBy("file_path")
-    iv = vals.select(
-        "file_path", "v",
-        ((F.lag("v").over(w) + F.col("v")) / 2).alias("lo"),
-        ((F.lead("v").over(w) + F.col("v")) / 2).alias("hi"),
-        F.min("v").over(wf).alias("vmin"),
-        F.max("v").over(wf).alias("vmax"),
-        F.count("*").over(wf).alias("nv"),
-    )
-    step = F.when(F.col("nv") > 1, (F.col("vmax") - F.col("vmin")) / (F.col("nv") - 1)).otherwise(F.lit(1.0))
-    iv = iv.withColumn("_step", F.when(step > 0, step).otherwise(F.lit(1.0)))
-    blo = F.floor(F.coalesce(F.col("lo"), F.col("v")) / F.col("_step"))
-    bhi = F.floor(F.coalesce(F.col("hi"), F.col("v")) / F.col("_step"))
-    return iv.withColumn("_bk", F.explode(F.sequence(blo, bhi)))
+def raster_axes(cells: DataFrame) -> DataFrame:
+    """Per file its distinct latitudes and longitudes as sorted arrays ``lats`` and ``lons``."""
+    # Distinct values first, so that a file's cells are not gathered in one place.
+    axes = F.explode(F.array(F.struct(F.lit(0).alias("axis"), F.col("lat").alias("v")),
+                             F.struct(F.lit(1).alias("axis"), F.col("lon").alias("v")))).alias("a")
+    values = cells.select("file_path", axes).select("file_path", "a.*").filter("v is not null").distinct()
+    return values.groupBy("file_path").agg(
+        *[F.array_sort(F.collect_list(F.when(F.col("axis") == i, F.col("v")))).alias(n) for i, n in enumerate(["lats", "lons"])])
 
 
-def nearest_axis_value(pairs: DataFrame, cells: DataFrame, coord: str, axis: str, out: str) -> DataFrame:
-    """Add ``out``: the value of ``axis`` in the pair's file nearest to ``coord`` (ties larger).
-
-    No distance limit: a coordinate beyond the axis takes its end value.
-    """
-    iv = axis_intervals(cells, axis)
-    bounds = iv.select("file_path", "vmin", "vmax", "_step").distinct()
-    p = pairs.join(bounded(bounds, 1_000_000, "raster axis bounds"), "file_path", "inner")
-    xc = F.least(F.greatest(F.col(coord), F.col("vmin")), F.col("vmax"))
-    p = p.withColumn("_xc", xc).withColumn("_bk", F.floor(F.col("_xc") / F.col("_step")))
-    p = p.drop("vmin", "vmax", "_step")
-    cand = iv.select("file_path", "_bk", F.col("v").alias(out), F.col("lo").alias("_lo"), F.col("hi").alias("_hi"))
-    j = p.join(bounded(cand, 10_000_000, "raster axis intervals"), ["file_path", "_bk"], "inner").filter(
-        (F.col("_lo").isNull() | (F.col("_xc") >= F.col("_lo")))
-        & (F.col("_hi").isNull() | (F.col("_xc") < F.col("_hi")))
-    )
-    return j.drop("_bk", "_xc", "_lo", "_hi")
+def nearest(axis: str, x: str) -> Column:
+    """The value of an array nearest to ``x``; of two equally near ones the larger."""
+    near = F.array_min(F.transform(axis, lambda v: F.struct(F.abs(v - F.col(x)).alias("away"), (-v).alias("minus"))))
+    return -near["minus"]
 
 
 def nearest_cell_sample(pairs: DataFrame, cells: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
     """Add ``cell_lat``, ``cell_lon`` and ``band_value`` of the nearest cell of each pair's file.
 
     ``pairs`` are point-file matches with numeric point coordinates; pairs with a NULL
-    coordinate are dropped. Repeated raster cells are copies, so one is kept.
+    coordinate are dropped. There is no distance limit: a point beyond an axis takes its end
+    value. Repeated raster cells are copies, so one is kept.
     """
     ok = pairs.filter(F.col(lon).isNotNull() & F.col(lat).isNotNull())
-    with_lat = nearest_axis_value(ok, cells, lat, "lat", "cell_lat")
-    with_both = nearest_axis_value(with_lat, cells, lon, "lon", "cell_lon")
+    placed = spread_join(ok, raster_axes(cells), ["file_path"]).withColumns(
+        {"cell_lat": nearest("lats", lat), "cell_lon": nearest("lons", lon)}).drop("lats", "lons")
     band = cells.select(
-        "file_path", F.col("lat").alias("cell_lat"), F.col("lon").alias("cell_lon"), F.col("Band1")
+        "file_path", F.col("lat").alias("cell_lat"), F.col("lon").alias("cell_lon"),
+        F.when(~F.isnan("Band1"), F.col("Band1")).alias("band_value")
     ).dropDuplicates(["file_path", "cell_lat", "cell_lon"])
-    out = with_both.join(band, ["file_path", "cell_lat", "cell_lon"], "left")
-    return out.withColumn("band_value", F.when(~F.isnan("Band1"), F.col("Band1"))).drop("Band1")
+    return spread_join(placed, band, ["file_path", "cell_lat", "cell_lon"], "left").select(*placed.columns, "band_value")
 
 
 def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

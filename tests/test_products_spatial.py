@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridrisk import jobs
 from gridrisk.operators import kriging
+from gridrisk.operators.joins import spread_join
 from gridrisk.operators.raster import cells_to_raster
 from gridrisk.plans import forecast as fc
 from gridrisk.sources import points as pts
@@ -121,12 +122,37 @@ def test_singular_group_gives_no_rows(spark):
     assert kriging.kriging_join(stations, targets, ["k"], "z", ["k", "lon", "lat"]).count() == 0
 
 
+def test_variogram_fit_has_the_least_loss():
+    rng = np.random.default_rng(5)
+    x, y = rng.uniform(0, 9, 40), rng.uniform(0, 9, 40)
+    z = x + rng.normal(0, 0.5, 40)
+    pairs = [(np.hypot(x[i] - x[j], y[i] - y[j]), (z[i] - z[j]) ** 2 / 2) for i in range(40) for j in range(i)]
+    h, g = map(np.array, zip(*pairs))
+    edges = np.linspace(h.min(), h.max(), 7)
+    bins = [(h >= a) & ((h < b) if b < edges[-1] else (h <= b)) for a, b in zip(edges, edges[1:])]
+    lags, means = (np.array([v[m].mean() for m in bins]) for v in (h, g))
+
+    def loss(slope, nugget):
+        return (np.sqrt(1 + (slope * lags + nugget - means) ** 2) - 1).sum()
+
+    slope, nugget = kriging.linear_variogram_fit(x, y, z)
+    assert slope > 0 and nugget >= 0
+    for a, b in [(0.01, 0), (-0.01, 0), (0, 0.01), (0.01, -0.01), (-0.01, 0.01)]:
+        assert nugget + b < 0 or loss(slope, nugget) <= loss(slope + a, nugget + b) + 1e-9
+
+
+def test_busy_keys_are_dealt_over_tasks(spark):
+    left = spark.range(1000).select((F.col("id") % 10 * (F.col("id") % 2)).alias("k"), "id")
+    right = spark.createDataFrame([(0, "a"), (0, "b"), (3, "c")], "k long, v string")
+    for how in ("inner", "left"):
+        assert_same_rows(spark_rows(spread_join(left, right, ["k"], how, per_task=50)), spark_rows(left.join(right, "k", how)))
+
+
 def test_kriging_of_dry_days_and_far_apart_scales():
     x, y = np.array([0.0, 1.0, 0.0]), np.array([0.0, 0.0, 1.0])
-    at = np.array([0.3, 0.9])
     # A day without rain: the fitted variogram is zero everywhere.
-    assert kriging.krige(x, y, np.zeros(3), at, at, 0.0, 0.0).tolist() == [0.0, 0.0]
-    # The estimate does not depend on the variogram's scale.
+    assert kriging.coefficients(x, y, np.zeros(3), 0.0, 0.0).tolist() == [0.0] * 4
+    # The level and every station's share do not depend on the variogram's scale.
     z = np.array([1.0, 2.0, 4.0])
-    assert kriging.krige(x, y, z, at, at, 1e13) == pytest.approx(kriging.krige(x, y, z, at, at))
-    assert kriging.krige(np.zeros(3), np.zeros(3), z, at, at) is None
+    assert kriging.coefficients(x, y, z, 1e13, 0.0) * [1e13, 1e13, 1e13, 1] == pytest.approx(kriging.coefficients(x, y, z, 1.0, 0.0))
+    assert kriging.coefficients(np.zeros(3), np.zeros(3), z, 1.0, 0.0) is None

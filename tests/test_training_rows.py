@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,3 +137,21 @@ def test_approximate_smote_adds_the_same_count(spark, small):
     approx = smote.smote(base, MEASURES, ["region"], "fire", ratio=0.3, k=5, seed=0, approx=True)
     count = lambda df: dict(df.filter("synthetic").groupBy("region").count().collect())
     assert count(approx) == count(exact)
+
+
+def test_far_blocks_are_never_compared(spark):
+    rng = np.random.default_rng(8)
+    points = np.concatenate([rng.normal(centre, 1, (100, 3)) for centre in (0, 100, 200, 300)] + [np.full((50, 3), 500.0)])
+    df = spark.createDataFrame([("a", i, v.tolist()) for i, v in enumerate(points)], "g string, _id long, _v array<double>")
+    got = {(r["_id"], r["_rank"]): r["_nid"] for r in smote.knn_blocked(df, ["g"], 5, block_size=20).collect()}
+    away = np.linalg.norm(points[:, None] - points[None], axis=2)
+    np.fill_diagonal(away, np.inf)
+    for i in range(400):
+        assert [got[i, r] for r in range(1, 6)] == sorted(range(len(points)), key=lambda j: (away[i, j], j))[:5]
+    for i in range(400, 450):  # copies of one point
+        assert [got[i, r] for r in range(1, 6)] == [j for j in range(400, 406) if j != i][:5]
+    blocks = smote.in_blocks(df, ["g"], 20)
+    n = blocks.select("_blk").distinct().count()
+    reach = blocks.select("g", "_blk").distinct().withColumn("_reach", F.lit(5.0))
+    assert n >= 450 / 20 and smote.near_blocks(blocks, reach, ["g"]).count() < n * (n - 1) / 2
+    assert blocks.groupBy("_blk").count().agg(F.max("count")).first()[0] <= 40

@@ -55,6 +55,5 @@ def mark_copies(rows: DataFrame, id_col: str = "doc_id", digest: str = "text_sha
 
 def drop_copies(docs: DataFrame, text: str = "text", id_col: str = "doc_id") -> DataFrame:
     """The documents without exact copies, columns unchanged."""
-    digest = "__sha256"
-    marked = mark_copies(docs.withColumn(digest, text_digest(F.col(text))), id_col, digest)
-    return marked.filter("kept").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("id"), text_digest(F.col(text)).alias("digest"))
+    return mark_copies(rows, "id", "digest").filter("kept").select("doc.*")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,11 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Elements whose content is never text of the page.
-RAW = "script|style|noscript|template|svg|textarea|select|iframe|title|object|math"
+RAW = "script|style|noscript|template|svg|textarea|select|iframe|title|object"
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?/][^>]*>|(?P<text>[^<]+|<)",
     re.I | re.S)
+LONE = re.compile(r"(?P<text>[^<]+|<)(?P<tag>(?!))?")
+QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'|[\"']", re.S)
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "button h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead "
@@ -43,10 +46,6 @@ OUTSIDE_NAMES = re.compile(
 LAYOUT_NAMES = re.compile(r"^(?:has|no|with|without)[_-]|comments?[_-](?:open|closed)$|content[_-]sidebar|sidebar[_-]content", re.I)
 # Readers' texts, which can be longer than the article.
 TALK_NAMES = re.compile(r"(?:^|[_-])(?:comments?|replies)(?:$|[_-])", re.I)
-NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|menu|"
-    r"nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|share|sharing|sidebar|social|"
-    r"sponsored|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 # Function words of languages that separate words by spaces.
 STOP_WORDS = frozenset(
@@ -175,6 +174,42 @@ def place_parts(parts: list[Part]) -> None:
     place(wrappers, names)
 
 
+def tokens(page: str) -> Iterator[re.Match]:
+    """The tags and texts of a page.
+
+    A tag that never ends is text. Looking for its end can take the rest of the page, so what
+    lies on the way is remembered: another tag that begins there, outside its quotes, never
+    ends either.
+    """
+    last_end = page.rfind(">")
+    endless: list[tuple[int, int, list[int], list[int]]] = []  # first and last place, quotes between them
+
+    def never_ends(at: int) -> bool:
+        for first, last, opened, closed in endless:
+            if first <= at < last:
+                before = bisect_right(opened, at) - 1
+                if before < 0 or closed[before] <= at:
+                    return True
+        return False
+
+    at = 0
+    while at < len(page):
+        if page[at] == "<" and (at > last_end or endless and never_ends(at)):
+            token = LONE.match(page, at)
+        else:
+            token = TOKEN.match(page, at)
+            if token[0] == "<" and page[at + 1:at + 2].isalpha():
+                quotes, last = [], len(page)
+                for quote in QUOTED.finditer(page, at):
+                    if len(quote[0]) == 1:  # never closed
+                        last = quote.start()
+                        break
+                    quotes.append(quote.span())
+                endless.append((at, last, [a for a, _ in quotes], [b for _, b in quotes]))
+        yield token
+        at = token.end()
+
+
 def blocks(page: str) -> list[tuple[str, float, str, int]]:
     """``(text, link density, place, part)`` of every block in page order.
 
@@ -205,7 +240,7 @@ def blocks(page: str) -> list[tuple[str, float, str, int]]:
         if sections[-1] == len(stack):
             sections.pop()
 
-    for token in TOKEN.finditer(page):
+    for token in tokens(page):
         text, tag = token["text"], token["tag"]
         if text is not None:
             text = html.unescape(text)
@@ -267,8 +302,11 @@ def first_label(text: str, density: float, place: str, known: bool = True) -> bo
 
     In a language without ``known`` stop words, sentences tell main text.
     """
-    if place == "out" or density > MAX_LINKS:
+    if place == "out":
         return False
+    if density > MAX_LINKS:
+        # Inside the article, a whole sentence is text even if all of it is a link.
+        return place == "in" and size(text) >= SHORT and SENTENCE_END.search(text) is not None
     if size(text) < SHORT:
         return None
     if place == "in":

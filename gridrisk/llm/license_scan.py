@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Callable
 from itertools import groupby
 from pathlib import Path
 
@@ -42,9 +43,9 @@ NEAR = 10  # word pairs; a notice has at least 0.4 common ones among so many at
 
 
 def template_pairs(text: str) -> list[str]:
-    """Distinct pairs of neighbouring words (letters and digits, lower-cased)."""
+    """The pairs of neighbouring words (letters and digits, lower-cased)."""
     words = re.findall(r"[^\W_]+", text.lower())
-    return list(dict.fromkeys(f"{a} {b}" for a, b in zip(words, words[1:])))
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
 
 
 def least_common(n: int, min_dice: float) -> int:
@@ -69,48 +70,57 @@ def needed_words(templates: list[list[str]], min_dice: float) -> list[str]:
     return sorted(chosen)
 
 
-def best_of_overlapping(found: Column, *order: str) -> Column:
-    """The stretches that no overlapping one surpasses in ``order``; then the first one counts."""
+def best_of_overlapping(found: Column, reach: Column, *order: str) -> Column:
+    """The stretches that no overlapping one surpasses in ``order``; then the first one counts.
+
+    ``found`` is sorted by start. Overlapping stretches are at most ``reach`` places apart in it.
+    """
     def key(m: Column) -> Column:
         return F.struct(*[m[c] for c in order], -m["rank"], -m["start"], m["end"])
 
-    return F.filter(found, lambda m: ~F.exists(
-        found, lambda o: (o["start"] <= m["end"]) & (m["start"] <= o["end"]) & (key(o) > key(m))))
+    return F.filter(found, lambda m, k: ~F.exists(
+        F.slice(found, F.greatest(F.lit(1), k + 1 - reach), 2 * reach + 1),
+        lambda o: (o["start"] <= m["end"]) & (m["start"] <= o["end"]) & (key(o) > key(m))))
 
 
 def stretches(pairs: Column, t: Column, min_dice: float) -> Column:
-    """The stretches of ``pairs`` similar to template ``t``."""
-    def common(start: Column, end: Column) -> Column:
-        return F.size(F.array_intersect(F.slice(pairs, start + 1, end - start + 1), t["pairs"]))
+    """The stretches of ``pairs`` similar to template ``t``, of at most ``t.most`` pairs each."""
+    def common(start: Column, n: Column) -> Column:
+        return F.size(F.array_intersect(F.slice(pairs, start + 1, n), t["pairs"]))
 
-    def ends(hits: Column, step: int) -> Column:
-        """Where a stretch can start (``step`` -1) or end (1), as place and number of the common pair."""
+    def is_end(hits: Column, at: Column, k: Column, step: int) -> Column:
+        """Whether a stretch can start (``step`` -1) or end (1) with the ``k``-th common pair, at ``at``."""
         inner = F.least(t["least"], F.lit(math.ceil(NEAR * min_dice / 2))) - 1
+        # With the next pair also common, a longer stretch is no less similar.
+        cut = F.coalesce(F.get(hits, k + step) != at + step, F.lit(True))
+        dense = F.coalesce(F.abs(F.get(hits, k - inner * step) - at) < NEAR, F.lit(False))
+        first = at if step < 0 else F.greatest(F.lit(0), at - t["most"] + 1)
+        rest = common(first, t["most"] if step < 0 else at - first + 1)
+        return F.when(cut & dense, rest >= t["least"]).otherwise(False)
 
-        def is_end(at: Column, k: Column) -> Column:
-            # With the next pair also common, a longer stretch is no less similar.
-            cut = F.coalesce(F.get(hits, k + step) != at + step, F.lit(True))
-            dense = F.coalesce(F.abs(F.get(hits, k - inner * step) - at) < NEAR, F.lit(False))
-            rest = common(at, F.size(pairs) - 1) if step < 0 else common(F.lit(0), at)
-            return F.when(cut & dense, rest >= t["least"]).otherwise(False)
+    def scored(start: Column, end: Column) -> Column:
+        n = end - start + 1
+        return F.transform(F.array(common(start, n)), lambda c: F.struct(
+            (2 * c / (F.size(F.array_distinct(F.slice(pairs, start + 1, n))) + F.size(t["pairs"]))).alias("dice"),
+            end.alias("end"), start.alias("start"), c.alias("common"), t["rank"].alias("rank"), t["license"].alias("license")))[0]
 
-        return F.filter(F.transform(hits, lambda at, k: F.when(is_end(at, k), F.struct(at.alias("at"), k.alias("k")))),
-                        lambda e: e.isNotNull())
+    def best_from(marked: Column, at: Column, k: Column) -> Column:
+        """The most similar stretch that starts with the ``k``-th common pair."""
+        within = F.filter(F.slice(marked, k + t["least"], t["most"]), lambda e: e["ends"] & (e["at"] - at < t["most"]))
+        return F.array_max(F.transform(within, lambda e: scored(at, e["at"])))
 
-    def scored(start: Column, end: Column) -> Column:
-        return F.transform(F.array(common(start, end)), lambda c: F.struct(
-            start.alias("start"), end.alias("end"), c.alias("common"),
-            (2 * c / (F.size(F.array_distinct(F.slice(pairs, start + 1, end - start + 1))) + F.size(t["pairs"]))).alias("dice"),
-            t["rank"].alias("rank"), t["license"].alias("license")))[0]
+    def similar(marked: Column) -> Column:
+        best = F.transform(marked, lambda e, k: F.when(e["starts"], best_from(marked, e["at"], k)))
+        return F.filter(best, lambda m: F.coalesce(m["dice"] >= min_dice, F.lit(False)))
 
-    def windows(hits: Column) -> Column:
-        both = F.array(F.struct(ends(hits, -1).alias("starts"), ends(hits, 1).alias("ends")))
-        return F.transform(both, lambda e: F.flatten(F.transform(e["starts"], lambda i: F.transform(
-            F.filter(e["ends"], lambda j: j["k"] - i["k"] + 1 >= t["least"]), lambda j: scored(i["at"], j["at"])))))[0]
+    def bound(value: Column, fn: Callable[[Column], Column]) -> Column:
+        # A lambda's variable is computed once, however often the function uses it.
+        return F.transform(F.array(value), fn)[0]
 
     hits = F.filter(F.transform(pairs, lambda p, i: F.when(F.array_contains(t["pairs"], p), i)), lambda i: i.isNotNull())
-    similar = F.transform(F.array(hits), lambda h: F.filter(windows(h), lambda m: m["dice"] >= min_dice))
-    return F.transform(similar, lambda m: best_of_overlapping(m, "dice"))[0]
+    marked = bound(hits, lambda h: F.transform(h, lambda at, k: F.struct(
+        at.alias("at"), is_end(h, at, k, -1).alias("starts"), is_end(h, at, k, 1).alias("ends"))))
+    return bound(bound(marked, similar), lambda m: best_of_overlapping(m, t["most"], "dice"))
 
 
 def scan(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
@@ -118,17 +128,20 @@ def scan(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
     """One row per notice or licence text: id, number of its first ``line`` from 0, best
     ``license``, its ``dice`` and, as ``notice``, the lines it stands on.
 
+    A stretch is at most as long as the similarity allows for a text without repeated pairs.
     Of overlapping stretches the one with most in common with its template counts, then the
     more similar one, then the first template by name and text. Texts without a notice, empty
     and NULL ones give no row; repeated rows are reported each time.
     """
-    templates = [(name, pairs) for name, notice in sorted(notices) if (pairs := template_pairs(notice))]
+    # Repeats count for the length of a stretch, not for its similarity.
+    templates = [(name, list(dict.fromkeys(pairs)), math.floor(len(pairs) * (2 - min_dice) / min_dice + 1e-9))
+                 for name, notice in sorted(notices) if (pairs := template_pairs(notice))]
     table = docs.sparkSession.createDataFrame(
-        [([(i, name, least_common(len(pairs), min_dice), pairs) for i, (name, pairs) in enumerate(templates)],)],
-        "templates array<struct<rank int, license string, least int, pairs array<string>>>")
+        [([(i, name, least_common(len(pairs), min_dice), most, pairs) for i, (name, pairs, most) in enumerate(templates)],)],
+        "templates array<struct<rank int, license string, least int, most int, pairs array<string>>>")
     needed = "|".join(  # by first letter, which spares most comparisons
         f"{first}(?:{'|'.join(re.escape(w[1:]) for w in words)})"
-        for first, words in groupby(needed_words([pairs for _, pairs in templates], min_dice), lambda w: w[0]))
+        for first, words in groupby(needed_words([pairs for _, pairs, _ in templates], min_dice), lambda w: w[0]))
     lines = F.split(filled(F.col(text)), "\n")
     words = F.flatten(F.transform(F.col("lines"), lambda line, i: F.transform(
         F.filter(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), lambda w: w != ""), lambda w: F.struct(w.alias("word"), i.alias("line")))))
@@ -146,8 +159,12 @@ def scan(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
         .crossJoin(F.broadcast(table))
         .withColumn("likely", likely)
         .filter(F.size("likely") > 0)
-        .withColumn("found", F.flatten(F.transform("likely", lambda t: stretches(F.col("pairs"), t, min_dice))))
-        .withColumn("m", F.explode(best_of_overlapping(F.col("found"), "common", "dice")))
+        .withColumn("found", F.array_sort(F.transform(
+            F.flatten(F.transform("likely", lambda t: stretches(F.col("pairs"), t, min_dice))),
+            lambda m: F.struct(*[m[c].alias(c) for c in ("start", "end", "common", "dice", "rank", "license")]))))
+        # A template has one stretch at most from each start.
+        .withColumn("reach", F.size("likely") * (1 + F.coalesce(F.array_max(F.transform("found", lambda m: m["end"] - m["start"])), F.lit(0))))
+        .withColumn("m", F.explode(best_of_overlapping(F.col("found"), F.col("reach"), "common", "dice")))
         .select(id_col, first.alias("line"), F.col("m.license").alias("license"), F.col("m.dice").alias("dice"),
                 F.array_join(F.slice("lines", first + 1, last - first + 1), "\n").alias("notice"))
     )

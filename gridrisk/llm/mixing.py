@@ -111,8 +111,10 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source: str = "source", size: s
     )
 
 
-def mixed(docs: DataFrame, size: str, **options) -> DataFrame:
+def mixed(docs: DataFrame, size: str, id_col: str = "doc_id", source: str = "source", seed: int = 7) -> DataFrame:
     """The mix itself: every row repeated as often as it is taken, columns as in ``docs``."""
     kept = [c for c in docs.columns if c != size]
-    taken = mix(docs, size=size, **options).filter("copies > 0")
-    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*kept)
+    rows = docs.select(F.struct(*kept).alias("doc"), F.col(id_col).alias("doc_id"), F.col(source).alias("source"),
+                       F.col(size).alias("size"))
+    taken = mix(rows, seed=seed).filter("copies > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")

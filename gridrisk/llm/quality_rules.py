@@ -115,4 +115,5 @@ def judged(docs: DataFrame, host: str = "source", limits: Limits = Limits()) ->
 
 def keep_good(docs: DataFrame, text: str = "text", host: str = "source", limits: Limits = Limits()) -> DataFrame:
     """The documents that pass, columns unchanged."""
-    return judged(measured(docs, text), host, limits).filter("kept").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(text).alias("text"), F.col(host).alias("host"))
+    return judged(measured(rows).drop("text"), "host", limits).filter("kept").select("doc.*")

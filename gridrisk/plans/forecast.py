@@ -173,6 +173,24 @@ def read_wide(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(WIDE_SCHEMA).parquet(path).select(*WIDE_COLUMNS)
 
 
+def import_archive(files: DataFrame, catalog: DataFrame, boxes: DataFrame, out_path: str,
+                   grid: GridSpec = DEFAULT_GRID, horizon: int = HORIZON_DAYS, root: str = ARCHIVE_ROOT) -> DataFrame:
+    """The wide table of all usable files, written below ``out_path`` and read back.
+
+    Dates lacking files or elements keep the rows they have, with NULL for what is missing.
+    Files with a malformed body go to ``out_path/quarantine`` with path and reason; files that
+    fit no layout are skipped.
+    """
+    counted = counted_files(files.select("path", "content"), catalog, horizon, root)
+    parsed = written(with_values(spread(counted.select(*_FILE_COLS, "content"), "path"), grid), "parsed-files")
+    parsed.filter("problem is not null").select("path", F.col("problem").alias("reason")).write.mode("overwrite").parquet(
+        f"{out_path}/quarantine")
+    sound = parsed.filter("problem is null").drop("problem", "n_tokens")
+    cells = with_coordinates(explode_cells(sound, grid, box_row_range(boxes, grid)), grid)
+    write_wide(wide_from_cells(crop_to_regions(cells, boxes), MEASURES, grid), f"{out_path}/table")
+    return read_wide(files.sparkSession, f"{out_path}/table")
+
+
 RUNS_SCHEMA = T.StructType(
     [
         T.StructField("issue_date", T.DateType()),

@@ -32,15 +32,18 @@ _SEP = r"[\s,]+"
 def read_archive(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """Read every file below ``root`` as one row per file.
 
-    Columns match a binary-file listing: ``path, modification_time, length, content``.
+    Columns match a binary-file listing: ``path, modification_time, length, content``. Paths
+    are relative to ``root`` and start with a slash.
     ``glob`` (for example ``*2023111308.*``) prunes files at listing time.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.load(root)
+    # Listed paths name the file system, the given root may not.
+    below = root.split(":", 1)[-1].rstrip("/")
     return df.select(
-        "path",
+        F.concat(F.lit("/"), F.substring_index("path", f"{below}/", -1)).alias("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
         "length",
         "content",
@@ -120,14 +123,27 @@ def counted_files(
     return match_files(files, catalog, horizon, root).filter("counted").drop("counted")
 
 
+def _byte_order(content: Column) -> Column:
+    # The UTF-16 byte-order mark, if the file starts with one.
+    return F.hex(F.substring(content, 1, 2))
+
+
 def _text(content: Column) -> Column:
-    # ISO-8859-1 maps every byte to one character, so any title encoding (GBK, BOM)
-    # decodes without error; numbers and separators are ASCII.
-    return F.decode(content, "ISO-8859-1")
+    # ISO-8859-1 maps every byte to one character, so any single-byte or multi-byte title
+    # decodes without error; numbers and separators are ASCII. UTF-16 files say so with their
+    # first two bytes; half a character at the end of a file cut short is left out.
+    size = F.octet_length(content)
+    whole = F.substring(content, F.lit(3), size - 2 - size % 2)
+    return (F.when(_byte_order(content) == "FFFE", F.decode(whole, "UTF-16LE"))
+            .when(_byte_order(content) == "FEFF", F.decode(whole, "UTF-16BE"))
+            .otherwise(F.decode(content, "ISO-8859-1")))
 
 
 def header_lines(content: Column) -> dict[str, Column]:
-    """Title bytes (line 1), header text (line 2) and header numbers of a grid file."""
+    """Title bytes (line 1), header text (line 2) and header numbers of a grid file.
+
+    The title of a UTF-16 file is given in UTF-8.
+    """
     text = _text(content)
     lines = F.split(text, "\n", 3)
     title_txt = F.regexp_replace(F.element_at(lines, 1), "\r$", "")
@@ -137,7 +153,8 @@ def header_lines(content: Column) -> dict[str, Column]:
         F.trim(header) == "", F.array().cast("array<double>")
     ).otherwise(F.transform(toks, lambda t: t.try_cast("double")))
     return {
-        "title": F.encode(title_txt, "ISO-8859-1"),
+        "title": F.when(_byte_order(content).isin("FFFE", "FEFF"), F.encode(title_txt, "UTF-8"))
+                 .otherwise(F.encode(title_txt, "ISO-8859-1")),
         "header": header,
         "header_values": values,
     }

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from gridrisk.llm import bloom, hashing
 from gridrisk.llm.components import connected_components
+from gridrisk.operators.joins import spread_join
 from gridrisk.session import checkpointed
 
 SHINGLE = 5
@@ -33,8 +34,9 @@ PERCENT = 75
 # Of the 64 smallest hashes of the union of two such texts, at least 32 are common to both
 # but for one pair in 100,000 at exactly 75%, and far fewer above.
 SURE_HITS = SKETCH // 2
-# Texts on either side of a block that is compared at once.
+# Texts on either side of a block that is compared at once, and the shingles of all of them.
 BLOCK = 500
+BLOCK_SHINGLES = 2_000_000
 
 
 def hits_needed(length: int) -> int:
@@ -97,12 +99,21 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"id": part.column(0), "set": _lists(list(shingle_sets(part.column(1))))})
 
 
+def with_heads(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """Written ``a``-``b`` pairs joined with ``table`` on ``a``, which may be one value in most of them.
+
+    A value with more than a thousandth of the pairs is dealt over several tasks, so at most
+    1,000 values are.
+    """
+    return spread_join(pairs, table, ["a"], per_task=pairs.count() // 1000 + 1)
+
+
 def likely_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """The ``a``-``b`` pairs whose union sketch has enough common hashes."""
     one, two = (sketches.select(F.col("id").alias(c), F.col("sketch").alias(f"__{c}")) for c in "ab")
     union = F.slice(F.sort_array(F.array_union("__a", "__b")), 1, SKETCH)
     return (
-        pairs.join(one, "a").join(two, "b")
+        with_heads(pairs.select("a", "b"), one).join(two, "b")
         .withColumn("__union", union)
         .filter(F.size(F.array_intersect(F.array_intersect("__a", "__b"), "__union")) * SKETCH >= F.size("__union") * SURE_HITS)
         .select("a", "b")
@@ -124,8 +135,8 @@ def confirmed_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     sets = full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), 2 * pairs.count())
     common = F.size(F.array_intersect("__a", "__b"))
     return (
-        pairs.join(sets.select(F.col("id").alias("b"), F.col("set").alias("__b")), "b")
-        .join(sets.select(F.col("id").alias("a"), F.col("set").alias("__a")), "a")
+        with_heads(pairs, sets.select(F.col("id").alias("a"), F.col("set").alias("__a")))
+        .join(sets.select(F.col("id").alias("b"), F.col("set").alias("__b")), "b")
         .filter(100 * common >= PERCENT * (F.size("__a") + F.size("__b") - common))
         .select("a", "b").distinct()
     )
@@ -175,38 +186,44 @@ def _linked_in_block(block: pa.Table) -> pa.Table:
 
 
 def listed(sketches: DataFrame) -> DataFrame:
-    """Inverted lists: ``hash``, and the ``id`` of every text that has it among its rarest."""
-    kept = sketches.select("id", F.size("sketch").alias("length"), F.explode("sketch").alias("hash"))
+    """Inverted lists: ``hash``, and ``id`` and set size ``n`` of every text that has it among its rarest."""
+    kept = sketches.select("id", "n", F.explode("sketch").alias("hash"))
     shared = checkpointed(kept.groupBy(F.col("hash").alias("shared")).agg(F.count("*").alias("texts")).filter("texts > 1"))
-    needed = F.element_at(F.array([F.lit(hits_needed(i)) for i in range(1, SKETCH + 1)]), F.col("length"))
+    needed = F.element_at(F.array([F.lit(hits_needed(i)) for i in range(1, SKETCH + 1)]),
+                          F.least("n", F.lit(SKETCH)).cast("int"))
     # Hashes that no other text has are the rarest of all and need no list.
     rarest = F.slice(F.sort_array("hashes"), F.lit(1), F.greatest(F.size("hashes") - needed + 1, F.lit(0)))
     return (
         kept.join(shared, F.col("hash") == F.col("shared"))
-        .groupBy("id", "length").agg(F.collect_list(F.struct("texts", "hash")).alias("hashes"))
-        .select("id", F.explode(rarest).alias("entry"))
-        .select("id", F.col("entry.hash").alias("hash"))
+        .groupBy("id", "n").agg(F.collect_list(F.struct("texts", "hash")).alias("hashes"))
+        .select("id", "n", F.explode(rarest).alias("entry"))
+        .select("id", "n", F.col("entry.hash").alias("hash"))
     )
 
 
 def links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """``a``-``b`` links that connect all similar texts; one row per distinct set in ``sketches``.
+    """``a``-``b`` links that connect all similar texts; ``sketches`` has ``id, n, sketch`` of each distinct set.
 
     Tables are written out before joins in which a list or a text can have very many rows.
     """
     lists = checkpointed(listed(sketches))
-    heads = checkpointed(lists.groupBy(F.col("hash").alias("key")).agg(F.min("id").alias("head"), F.count("*").alias("n")).filter("n > 1"))
+    heads = checkpointed(lists.groupBy(F.col("hash").alias("key")).agg(F.min("id").alias("head"), F.count("*").alias("texts")).filter("texts > 1"))
     headed = lists.join(heads, F.col("hash") == F.col("key")).filter("id <> head")
-    first = checkpointed(headed.select(F.col("head").alias("a"), F.col("id").alias("b")).distinct())
+    first = checkpointed(headed.select(F.col("head").alias("a"), F.col("id").alias("b"), "n").distinct())
     found = checkpointed(confirmed_pairs(likely_pairs(first, sketches), docs))
     # Texts linked to a head need no comparison with each other. Its other texts are open:
     # they are compared with all of the head's texts, in blocks of bounded size.
     pairs = first.join(found.withColumn("closed", F.lit(True)), ["a", "b"], "left").select(
-        F.col("a").alias("head"), F.col("b").alias("id"), F.col("closed").isNull().alias("open"))
+        F.col("a").alias("head"), F.col("b").alias("id"), "n", F.col("closed").isNull().alias("open"))
+
+    def parts(chosen: F.Column) -> F.Column:
+        texts, shingles = F.count_if(chosen), F.sum(F.when(chosen, F.col("n")).otherwise(0))
+        return F.ceil(F.greatest(texts / BLOCK, shingles / BLOCK_SHINGLES))
+
     sizes = checkpointed(
-        pairs.groupBy(F.col("head").alias("key")).agg(F.count("*").alias("n"), F.count_if("open").alias("n_open"))
-        .filter("n > 1 and n_open > 0")
-        .select("key", F.ceil(F.col("n") / BLOCK).alias("parts"), F.ceil(F.col("n_open") / BLOCK).alias("open_parts")))
+        pairs.groupBy(F.col("head").alias("key"))
+        .agg(F.count("*").alias("texts"), parts(F.lit(True)).alias("parts"), parts(F.col("open")).alias("open_parts"))
+        .filter("texts > 1 and open_parts > 0").drop("texts"))
     split = checkpointed(pairs.join(sizes, F.col("head") == F.col("key")))
     place = F.xxhash64("id")
     all_parts = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
@@ -225,7 +242,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
 
     ``kept`` is true where the row's id is its component's. NULL, empty and blank texts are
     linked with nothing. Rows that repeat an id count as one document; rows with a NULL id
-    are linked with nothing and kept. An empty table gives an empty table.
+    are linked with nothing and kept. An empty table gives an empty table. Ids are integers.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
     sketched = checkpointed(docs.mapInArrow(
@@ -233,9 +250,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     # Texts with one set, such as exact copies, are represented by the smallest id.
     sets = checkpointed(
         sketched.filter("n > 0 and id is not null")
-        .groupBy("set_a", "set_b").agg(F.min(F.struct("id", "sketch")).alias("first"), F.min("id").alias("lo"), F.max("id").alias("hi"))
+        .groupBy("set_a", "set_b").agg(F.min(F.struct("id", "n", "sketch")).alias("first"), F.min("id").alias("lo"), F.max("id").alias("hi"))
         .select("set_a", "set_b", "first.*", (F.col("lo") != F.col("hi")).alias("several")))
-    groups = connected_components(links(docs, sets.select("id", "sketch")))
+    groups = connected_components(links(docs, sets.select("id", "n", "sketch")))
     target = (
         sets.join(groups, F.col("id") == F.col("node"), "left")
         .filter("several or component is not null")

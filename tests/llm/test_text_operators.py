@@ -95,6 +95,18 @@ def test_near_duplicates_match_all_pairs(docs, rows, empty):
     assert near_dedup.keep_one(docs).count() == sum(r.kept for r in found)
 
 
+def test_near_duplicates_do_not_depend_on_block_sizes(spark, monkeypatch):
+    # One passage in all texts brings them together; every third text is a near copy of one before.
+    shared = " ".join(f"s{k}" for k in range(40))
+    texts = [f"{shared} " + " ".join(f"w{i - i % 3}x{k}" for k in range(60)) + f" end{i}" for i in range(45)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = {i: i - i % 3 for i in range(45)}
+    for block, shingles in [(near_dedup.BLOCK, near_dedup.BLOCK_SHINGLES), (4, near_dedup.BLOCK_SHINGLES), (500, 300)]:
+        monkeypatch.setattr(near_dedup, "BLOCK", block)
+        monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", shingles)
+        assert {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()} == expected
+
+
 def test_common_counts():
     rng = np.random.default_rng(0)
     sets = [np.unique(rng.integers(0, 60, n)) for n in (0, 5, 30, 50, 1)]

@@ -625,3 +625,21 @@ def weather_forecast_verification(spark: SparkSession, tables: str) -> DataFrame
     """Forecast errors against station measurements, per region, forecast day and measure."""
     stations = ingest.latest_per_station_day(ingest.station_batch_rows(read_table(spark, tables, "station_days")))
     return verification.weather_errors(stations, backfill_rows(spark, tables))
+
+
+def forecast_revisions(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each newly delivered run moved from the run before it, to spot unstable or faulty runs."""
+    wide = fc.import_archive(read_table(spark, tables, "grid_deliveries"), read_table(spark, tables, "element_catalog"),
+                             read_table(spark, tables, "region_boxes"), work_path(spark, "deliveries"))
+    return verification.forecast_changes(wide)
+
+
+def forecast_training_rows(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Archived forecasts labelled with the reported fires, to retrain models on the data they score.
+
+    Written as one training set per region below ``out``, which must not exist yet.
+    """
+    rows = verification.labelled_forecasts(backfill_rows(spark, tables), read_table(spark, tables, "fire_reports"))
+    out = out or work_path(spark, "forecast-training-rows")
+    rows.write.partitionBy("region").parquet(out)
+    return spark.read.schema(rows.schema).parquet(out).select(*rows.columns)

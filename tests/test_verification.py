@@ -57,7 +57,46 @@ def test_weather_errors(spark):
     assert got["TEM_Max"] == ("Northeast", 2, "TEM_Max", 2, -1.0, 3.0, pytest.approx(math.sqrt(10)))
 
 
+def test_training_rows_take_the_latest_run_and_the_reported_fires(spark):
+    wide = _wide(spark, [(ISSUE, 45, 51, 3.0), (DAY, 45, 51, None), (ISSUE, 46, 51, -4.0), (ISSUE, 46, 52, 5.0)])
+    noon = dt.datetime(2020, 5, 3, 12)
+    reports = _reports(spark, [(1, noon, 121.2, 45.9, 1.0), (2, noon, 121.0, 46.0, None), (3, None, 122.0, 46.0, 1.0),
+                               (4, dt.datetime(2020, 5, 4), 122.0, 46.0, 1.0), (5, noon, 100.0, 10.0, 1.0)])
+    found = vf.labelled_forecasts(wide, reports)
+    assert found.columns == ["region", "date", "lon", "lat", "year", "month", "day", *MEASURES, "fire"]
+    got = {(r["date"], r["lon"], r["lat"], r["year"], r["month"], r["day"], r["FFDI"], r["fire"]) for r in found.collect()}
+    day = ("2020-05-03", 121.0)
+    assert got == {(*day, 45.0, 2020, 5, 3, None, 0), (*day, 46.0, 2020, 5, 3, -4.0, 1),
+                   ("2020-05-03", 122.0, 46.0, 2020, 5, 3, 5.0, 0)}
+    assert found.count() == 3
+
+
+def test_changes_are_taken_from_the_run_before(spark):
+    first, second, third = (dt.date(2020, 4, d) for d in (26, 28, 29))
+    wide = _wide(spark, [(first, 45, 51, 3.0), (second, 45, 51, 1.0), (third, 45, 51, 2.0),
+                         (first, 46, 51, 1.0), (second, 46, 51, 5.0), (third, 46, 51, None),
+                         # No older run takes the place of a missing value.
+                         (first, 47, 51, 1.0), (second, 47, 51, None), (third, 47, 51, 9.0)])
+    found = vf.forecast_changes(wide).collect()
+    assert {r["measure"] for r in found} == set(MEASURES) and len(found) == 2 * len(MEASURES)
+    got = {tuple(r) for r in found if r["measure"] == "FFDI"}
+    assert got == {("Northeast", second, DAY, "FFDI", first, 2, 1.0, 3.0, 4.0),
+                   ("Northeast", third, DAY, "FFDI", second, 1, 1.0, 1.0, 1.0)}
+
+
 def test_verification_jobs_cover_the_archive(spark, small):
     errors = jobs.weather_forecast_verification(spark, small).collect()
     assert errors and all(abs(r["bias"]) <= r["mae"] + 1e-9 <= r["rmse"] + 2e-9 for r in errors)
     assert len(spark_rows(jobs.fire_report_forecasts(spark, small))) > 0
+
+
+def test_revisions_and_training_rows_of_the_archive(spark, small):
+    changes = jobs.forecast_revisions(spark, small).collect()
+    assert changes
+    for r in changes:
+        assert r["previous_issue_date"] < r["issue_date"] <= r["time"] and r["n"] > 0
+        assert abs(r["mean_change"]) <= r["mean_abs_change"] + 1e-9 <= r["max_abs_change"] + 2e-9
+    rows = jobs.forecast_training_rows(spark, small)
+    cells = jobs.backfill_rows(spark, small).select("region", "time", "iy", "ix").distinct().count()
+    assert rows.count() == cells == rows.select("region", "date", "lon", "lat").distinct().count()
+    assert {r[0] for r in rows.select("fire").distinct().collect()} == {0, 1}

@@ -155,3 +155,18 @@ def test_far_blocks_are_never_compared(spark):
     reach = blocks.select("g", "_blk").distinct().withColumn("_reach", F.lit(5.0))
     assert n >= 450 / 20 and smote.near_blocks(blocks, reach, ["g"]).count() < n * (n - 1) / 2
     assert blocks.groupBy("_blk").count().agg(F.max("count")).first()[0] <= 40
+
+
+def test_nearest_points_of_equal_distance_come_by_id():
+    # More points than are compared at a time, many of them copies, in no order of their ids.
+    rng = np.random.default_rng(3)
+    points, ids = rng.integers(0, 6, (2500, 3)).astype(float), rng.permutation(2500)
+    mine, other, distance = smote.nearest(ids, points, ids[:300], points[:300], 4)
+    assert len(mine) == 2500 * 4
+    found = {}
+    for i, j, d in zip(mine, other, distance):
+        found.setdefault(i, []).append((round(float(d), 6), int(j)))
+    for i in range(0, 2500, 50):
+        away = np.linalg.norm(points[:300] - points[i], axis=1)
+        want = sorted((round(float(d), 6), int(j)) for d, j in zip(away, ids[:300]) if j != ids[i])[:4]
+        assert found[ids[i]] == want

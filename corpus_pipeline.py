@@ -14,6 +14,18 @@ from gridrisk.llm import exact_dedup, jobs, mixing, near_dedup, piece_fst, quali
 from gridrisk.llm.text import words
 from gridrisk.session import read_table, work_path
 
+# Documents that go to a Python worker at once. Spark's 10,000 rows of long texts take tens of
+# megabytes, several times over, on both sides of every worker.
+BATCH_ROWS = 1000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Let the session send at most ``BATCH_ROWS`` rows to a Python worker at once."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    # Zero or less means no limit.
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail a quality rule or come from a rejected source."""
@@ -27,6 +39,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares three quarters of its word shingles."""
+    use_small_batches(spark)
     return near_dedup.keep_one(docs)
 
 
@@ -37,6 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace the texts by their token ids."""
+    use_small_batches(spark)
     return piece_fst.encoded(docs, piece_fst.compiled(jobs.tokenizer_file()))
 
 

@@ -158,6 +158,22 @@ def test_mix_reaches_targets(spark, docs, empty):
     assert mixing.mixed(empty.withColumn("__n", F.lit(1).cast("long")), size="__n").count() == 0
 
 
+def test_mixed_documents_come_straight_from_their_table(spark, tmp_path):
+    # Repeated and missing ids, so that some ends of queues lie between rows of one id.
+    spark.range(3000).select(
+        F.when(F.col("id") % 10 > 0, F.col("id") % 40).alias("doc_id"), F.element_at(F.array(*map(F.lit, "abc")), (F.col("id") % 3 + 1).cast("int")).alias("source"),
+        F.concat(F.lit("text "), F.col("id")).alias("text"), (F.col("id") % 4).alias("n")).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    found = mixing.mixed(docs, size="n")
+    assert set(docs.inputFiles()) <= set(found.inputFiles())
+    planned = mixing.mix(docs.withColumnRenamed("n", "size")).filter("copies > 0")
+    counts = planned.groupBy("source", "doc_id", "size").agg(F.sum("copies").alias("rows"))
+    sizes = docs.select("text", "n").distinct()
+    taken = found.join(sizes, "text").groupBy("source", "doc_id", "n").count()
+    assert sorted(map(str, taken.toPandas().to_numpy().tolist())) == sorted(map(str, counts.toPandas().to_numpy().tolist()))
+    assert found.groupBy("text").count().filter("count > 3").count() == 0
+
+
 def test_targets_are_capped_and_refilled(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 890)], "source string, source_size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes).collect()}

@@ -116,6 +116,13 @@ def test_one_hot_indicators(spark, odd):
     assert [r["s"] for r in total] == [1]
 
 
+def test_neighbours_come_with_their_distance(spark):
+    df = spark.createDataFrame([("a", i, [3.0 * i, 4.0 * i]) for i in range(30)], "g string, _id bigint, _v array<double>")
+    for block_size in (7, 100):
+        for r in smote.knn_blocked(df, ["g"], 3, block_size=block_size).collect():
+            assert abs(r["_d"] - 5 * abs(r["_id"] - r["_nid"])) < 1e-5
+
+
 def test_blocked_neighbours_equal_brute_force(spark):
     import numpy as np
 

@@ -1,7 +1,9 @@
 """The earlier regional classifiers: provinces as indicators, products of all inputs.
 
-Each region's scaler and trees are one Spark ML pipeline, saved beside its list of
-provinces and the ordered input names. Scoring loads them and trains nothing.
+Each region's scaler and trees are one Spark ML pipeline, saved beside the ordered names of
+its inputs. A region's model knows only its own provinces: the indicators of all others are 0
+in every row it learns from, and no tree can split there. Scoring loads the models and trains
+nothing.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from gridrisk.session import collect_bounded, path_exists, written
 
 INPUTS = MEASURES + EXTRA_MEASURES
 POSITIVES = 0.4
+INPUTS_SCHEMA = "region string, inputs array<string>"
 
 
 def base_rows(samples: DataFrame, areas: Sequence[str]) -> DataFrame:
@@ -51,9 +54,9 @@ def feature_table(samples: DataFrame) -> DataFrame:
 
 def _with_vector(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the vector of keys, inputs and products of two inputs; a missing value counts as 0."""
-    x = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in [*MODEL_KEYS, *names]}
-    products = [x[a] * x[b] for a, b in combinations(names, 2)]
-    return rows.withColumn("inputs", array_to_vector(F.array(*x.values(), *products)))
+    x = {c: "coalesce(double(`{}`), 0D)".format(c.replace("`", "``")) for c in [*MODEL_KEYS, *names]}
+    products = [f"{x[a]} * {x[b]}" for a, b in combinations(names, 2)]
+    return rows.withColumn("inputs", array_to_vector(F.expr(f"array({', '.join([*x.values(), *products])})")))
 
 
 def models_path(samples: DataFrame, store: str) -> str:
@@ -75,22 +78,28 @@ def train(samples: DataFrame, root: str, seed: int = 42) -> None:
     names = INPUTS + [f"area_{a}" for a in areas]
     rows = written(base_rows(complete, areas).select("region", "fire", *MODEL_KEYS, *names), "legacy-rows")
     part = sampling.train_test_split(rows, ["region"], seed).filter("split = 'train'").drop("split")
-    balanced = smote.smote(part, MODEL_KEYS + names, ["region"], "fire", ratio=POSITIVES, seed=seed)
-    vectors = written(_with_vector(balanced, names).select("region", "fire", "inputs"), "legacy-vectors")
+    balanced = written(smote.smote(part, MODEL_KEYS + names, ["region"], "fire", ratio=POSITIVES, seed=seed).drop(
+        "synthetic"), "legacy-balanced")
     pipeline = Pipeline(stages=[
         StandardScaler(inputCol="inputs", outputCol="scaled", withMean=True),
         GBTClassifier(featuresCol="scaled", labelCol="fire", maxDepth=3, maxIter=50, stepSize=0.1, seed=seed)])
-    regions = sorted(r["region"] for r in collect_bounded(vectors.select("region").distinct(), 10_000, "regions"))
-    for region in regions:
-        model = pipeline.fit(vectors.filter(F.col("region") == region))
-        model.write().overwrite().save(f"{root}/region={region}")
-    spark.createDataFrame([(regions, areas, names)], "regions array<string>, areas array<string>, inputs array<string>"
-                          ).coalesce(1).write.mode("overwrite").json(f"{root}/inputs")
+    inputs = region_inputs(complete)
+    for region, own in inputs.items():
+        vectors = _with_vector(balanced.filter(F.col("region") == region), own).select("fire", "inputs")
+        pipeline.fit(written(vectors, "legacy-vectors")).write().overwrite().save(f"{root}/region={region}")
+    spark.createDataFrame([*inputs.items()], INPUTS_SCHEMA).coalesce(1).write.mode("overwrite").json(f"{root}/region_inputs")
+
+
+def region_inputs(samples: DataFrame) -> dict[str, list[str]]:
+    """The ordered inputs of each region's model: the measures and an indicator per province of the region."""
+    found = samples.groupBy("region").agg(F.array_sort(F.collect_set("area")).alias("areas"))
+    return {region: INPUTS + [f"area_{a}" for a in areas]
+            for region, areas in sorted(collect_bounded(found, 10_000, "regions"))}
 
 
 def is_trained(spark: SparkSession, root: str) -> bool:
     """Whether ``train`` has finished below ``root``."""
-    return path_exists(spark, f"{root}/inputs/_SUCCESS")
+    return path_exists(spark, f"{root}/region_inputs/_SUCCESS")
 
 
 def score(samples: DataFrame, root: str) -> DataFrame:
@@ -99,14 +108,15 @@ def score(samples: DataFrame, root: str) -> DataFrame:
     It is NULL where a measure is missing or the region has no model. Labels play no part.
     """
     spark = samples.sparkSession
-    saved = spark.read.schema("regions array<string>, areas array<string>, inputs array<string>").json(f"{root}/inputs").first()
+    saved = dict(collect_bounded(spark.read.schema(INPUTS_SCHEMA).json(f"{root}/region_inputs"), 10_000, "regions"))
+    areas = sorted({name.removeprefix("area_") for names in saved.values() for name in names[len(INPUTS):]})
     raw = F.struct(*samples.columns).alias("raw")
     complete = F.forall(F.array(*INPUTS), lambda x: x.isNotNull())
-    rows = base_rows(samples.select("*", raw, complete.alias("complete")), saved["areas"])
-    modelled = F.coalesce(F.col("region").isin(saved["regions"]) & F.col("complete"), F.lit(False))
+    rows = base_rows(samples.select("*", raw, complete.alias("complete")), areas)
+    modelled = F.coalesce(F.col("region").isin(list(saved)) & F.col("complete"), F.lit(False))
     out = rows.filter(~modelled).select("raw.*", F.lit(None).cast("int").alias("prediction"))
-    for region in saved["regions"]:
-        mine = _with_vector(rows.filter(modelled & (F.col("region") == region)), saved["inputs"])
+    for region, names in saved.items():
+        mine = _with_vector(rows.filter(modelled & (F.col("region") == region)), names)
         scored = PipelineModel.load(f"{root}/region={region}").transform(mine.select("raw", "inputs"))
         out = out.unionByName(scored.select("raw.*", F.col("prediction").cast("int")))
     return out

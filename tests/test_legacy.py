@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from gridrisk import jobs
-from gridrisk.config import SAMPLE_COLUMNS
+from gridrisk.config import MODEL_KEYS, SAMPLE_COLUMNS
+from gridrisk.operators import cleaning
 from gridrisk.plans import legacy
 
 
@@ -33,3 +35,17 @@ def test_every_province_has_its_column(spark, small):
     table = legacy.feature_table(moved)
     assert "area_held out only" in table.columns
     assert table.filter("year = 2017 or month in (4, 5)").count() == 0
+
+
+def test_a_model_knows_only_the_provinces_of_its_region(spark, small, tmp_path):
+    samples = jobs._samples(spark, small)
+    jobs.legacy_risk_scoring(spark, small, str(tmp_path / "csv"))
+    root = legacy.models_path(samples, jobs.store_path(spark, "legacy_models", small))
+    training = cleaning.calendar_holdout(cleaning.drop_incomplete(samples))
+    for region in ("Northeast", "Southwest"):
+        own = legacy.provinces(training.filter(F.col("region") == region))
+        saved = spark.read.schema(legacy.INPUTS_SCHEMA).json(f"{root}/region_inputs").filter(F.col("region") == region).first()
+        assert saved["inputs"] == legacy.INPUTS + [f"area_{a}" for a in own]
+        n = len(saved["inputs"])
+        scaler = PipelineModel.load(f"{root}/region={region}").stages[0]
+        assert len(scaler.mean) == len(MODEL_KEYS) + n + n * (n - 1) // 2
